@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.config import CURRENT_SEASON, FOLLOWED_TEAM_ID, MIN_GAMES, SEASONS
-from courtlog.plans import cache, ingest, live, player, team
+from courtlog.plans import cache, ingest, live, model, player, team
 from courtlog.sources import feed
 from courtlog.sources.games import (
     PLAYER_STATS_COLUMNS,
@@ -268,3 +268,66 @@ def cache_stats(spark: SparkSession, base_dir: str, as_of: datetime | None = Non
     access = read_table(spark, base_dir, "cache_access")
     when = as_of if as_of is not None else cache.latest_time(access, "ts")
     return cache.cache_stats(access, read_table(spark, base_dir, "cache_snapshot"), when)
+
+
+# ----------------------------------------------------------------------------- model
+
+def model_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats = model.model_features(load_team_games(spark, base_dir))
+    return feats.select("team_id", "season", "game_id", *model.FEATURES, "target")
+
+
+def ml_features_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.ml_features_target(load_team_games(spark, base_dir))
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats = model.with_split(model.model_features(load_team_games(spark, base_dir)))
+    return feats.select("team_id", "game_id", "is_test")
+
+
+def zscore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Z-scores of the five features with moments of the training rows only."""
+    feats = model.with_split(model.model_features(load_team_games(spark, base_dir))).cache()
+    moments = model.fit_moments(feats.filter(~F.col("is_test")))
+    scored = model.zscores(feats, moments)
+    return scored.select("team_id", "game_id", "is_test", *[f"z_{c}" for c in model.FEATURES])
+
+
+def r2_metric(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.r2_by_season(model.model_features(load_team_games(spark, base_dir)))
+
+
+def forest_train(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the points forest on training rows, save it with its scaling, report R²."""
+    path = model_path or new_work_dir(spark, "points_model")
+    feats = model.model_features(load_team_games(spark, base_dir))
+    _, report = model.train_and_save(feats, path)
+    return report
+
+
+def latest_prediction(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
+    """Saved model's prediction of each team season's last newest-first feature row."""
+    fitted = model.load_model(spark, model_path)
+    feats = model.model_features(load_team_games(spark, base_dir))
+    return model.latest_predictions(fitted, feats, ["team_id", "season"])
+
+
+def delta_vs_mean(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
+    games = load_team_games(spark, base_dir)
+    fitted = model.load_model(spark, model_path)
+    preds = model.latest_predictions(fitted, model.model_features(games), ["team_id", "season"])
+    return model.delta_vs_mean(preds, games)
+
+
+def next_game_prediction(
+    spark: SparkSession, base_dir: str, season: str = CURRENT_SEASON,
+    model_path: str | None = None,
+) -> DataFrame:
+    """The prediction job: trains and saves a model only when none exists at the path."""
+    path = model_path or new_work_dir(spark, "points_model")
+    return model.next_game_prediction(spark, load_team_games(spark, base_dir), path, season)
+
+
+def next_game_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.next_game_forecast(load_team_games(spark, base_dir))

@@ -108,8 +108,7 @@ def encode_team_games(
         F.array_sort(F.collect_list(row)).alias("rows")
     )
     payload = F.to_json(
-        F.struct(*[F.transform("rows", lambda r, n=name: r[n]).alias(name)
-                   for name, _ in TEAM_GAMES_FRAME])
+        F.struct(*[F.transform("rows", _field_of(name)).alias(name) for name, _ in TEAM_GAMES_FRAME])
     )
     written = F.lit(written_at) if isinstance(written_at, datetime) else written_at
     return pages.select(
@@ -121,6 +120,10 @@ def encode_team_games(
     )
 
 
+def _field_of(name: str):
+    return lambda r: r[name]
+
+
 def hit_rate(access: DataFrame) -> DataFrame:
     """Per cached function: hits, misses, hit rate in percent and source calls."""
     once = access.distinct()
@@ -213,3 +216,15 @@ SELECT hits, misses,
         WHERE written_at <= t.as_of AND expires_at > t.as_of) AS cache_size
 FROM c
 """
+
+
+def upsert_snapshots(spark, path: str, batch: DataFrame) -> None:
+    """Write ``batch`` into the snapshot store at ``path`` in place (newest per key wins).
+
+    The store holds one row per key; the merged store is checkpointed before it
+    replaces the files it was read from.
+    """
+    from courtlog.storage import cut_lineage
+
+    merged = cut_lineage(merge_snapshots(spark.read.parquet(path), batch))
+    merged.write.mode("overwrite").parquet(path)

@@ -79,3 +79,8 @@ SELECT player_id, game_id, team_id, game_date, season, pts, reb, ast, landed_at
   FROM player_game_log)
 WHERE rn = 1
 """
+
+
+def write_partitioned_player_games(rows: DataFrame, path: str) -> None:
+    """Write typed current player rows (all columns) partitioned by season."""
+    write_partitioned(rows.select(*PLAYER_TABLE_COLUMNS), path, ["season"])

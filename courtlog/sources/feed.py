@@ -27,70 +27,66 @@ GOOD_COLUMNS = ["team_id", "game_id", "game_date", "matchup", "wl", "pts", "reb"
                 "blk", "fg_pct", "fg3_pct"]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _present(x: Column) -> Column:
-    return x.isNotNull() & ~F.is_variant_null(x)
-
-
-def _count_checks(v: Column) -> tuple[Column, Column]:
-    """(any count field of a wrong type, any count field outside the 32-bit range)."""
-    bad_type = F.lit(False)
-    out_of_range = F.lit(False)
-    for name in COUNT_FIELDS:
-        x = _field(v, name)
-        kind = F.schema_of_variant(x)
-        numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
-            "DECIMAL"
-        )
-        value = F.try_variant_get(x, "$", "double")
-        whole = numeric & (value == F.floor(value))
-        wrong = _present(x) & ~whole
-        bad_type = bad_type | F.coalesce(wrong, F.lit(True))
-        outside = _present(x) & whole & ~value.between(INT32_MIN, INT32_MAX)
-        out_of_range = out_of_range | F.coalesce(outside, F.lit(False))
-    return bad_type, out_of_range
-
-
 def validate_feed(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``reason`` (null when good) and the typed fields of good lines.
 
     Typed fields: ``team_id`` (TEAM_ID as decimal text), ``game_id``, ``game_date``,
     ``matchup``, ``wl``, 32-bit counts and float percentages; all null on bad lines.
+    The checks run in stages (parse, extract, classify, type) so each VARIANT
+    expression is evaluated once per line.
     """
     cleaned = F.regexp_replace(F.coalesce(F.col(body), F.lit("")), _BARE_NAN, "$1null$2")
     d = lines.withColumn("_v", F.try_parse_json(cleaned))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    has_keys = _present(_field(v, "TEAM_ID")) & _present(_field(v, "Game_ID"))
-    bad_type, out_of_range = _count_checks(v)
+    extracted = {"_kind": F.schema_of_variant(v)}
+    for name in ["TEAM_ID", "Game_ID"] + COUNT_FIELDS:
+        extracted[f"_x_{name}"] = F.try_variant_get(v, f"$.{name}", "variant")
+    d = d.withColumns(extracted)
+    measured = {}
+    for name in COUNT_FIELDS:
+        x = F.col(f"_x_{name}")
+        measured[f"_k_{name}"] = F.schema_of_variant(x)
+        measured[f"_d_{name}"] = F.try_variant_get(x, "$", "double")
+        measured[f"_p_{name}"] = x.isNotNull() & ~F.is_variant_null(x)
+    d = d.withColumns(measured)
+    bad_type = F.lit(False)
+    out_of_range = F.lit(False)
+    for name in COUNT_FIELDS:
+        kind, value, present = F.col(f"_k_{name}"), F.col(f"_d_{name}"), F.col(f"_p_{name}")
+        numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | (
+            kind.startswith("DECIMAL")
+        )
+        whole = F.coalesce(numeric & (value == F.floor(value)), F.lit(False))
+        bad_type = bad_type | (present & ~whole)
+        out_of_range = out_of_range | (present & whole & ~value.between(INT32_MIN, INT32_MAX))
+
+    def present(name: str) -> Column:
+        x = F.col(f"_x_{name}")
+        return x.isNotNull() & ~F.is_variant_null(x)
+
+    is_object = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(~is_object, F.lit(REASONS[0]))
-        .when(~has_keys, F.lit(REASONS[1]))
-        .when(bad_type, F.lit(REASONS[2]))
-        .when(out_of_range, F.lit(REASONS[3]))
+        .when(~(present("TEAM_ID") & present("Game_ID")), F.lit(REASONS[1]))
+        .when(F.coalesce(bad_type, F.lit(True)), F.lit(REASONS[2]))
+        .when(F.coalesce(out_of_range, F.lit(False)), F.lit(REASONS[3]))
     )
-    d = d.withColumn("reason", reason)
-    good = F.col("reason").isNull()
-
-    def typed(expr: Column) -> Column:
-        return F.when(good, expr)
-
-    team = F.try_variant_get(v, "$.TEAM_ID", "string")
+    d = d.withColumn("reason", reason).withColumn("_good", F.col("reason").isNull())
+    good = F.col("_good")
     fields = {
-        "team_id": typed(team),
-        "game_id": typed(F.try_variant_get(v, "$.Game_ID", "string")),
-        "game_date": typed(parse_game_date(F.try_variant_get(v, "$.GAME_DATE", "string"))),
-        "matchup": typed(F.try_variant_get(v, "$.MATCHUP", "string")),
-        "wl": typed(F.try_variant_get(v, "$.WL", "string")),
+        "team_id": F.try_variant_get(v, "$.TEAM_ID", "string"),
+        "game_id": F.try_variant_get(v, "$.Game_ID", "string"),
+        "game_date": parse_game_date(F.try_variant_get(v, "$.GAME_DATE", "string")),
+        "matchup": F.try_variant_get(v, "$.MATCHUP", "string"),
+        "wl": F.try_variant_get(v, "$.WL", "string"),
     }
     for name in COUNT_FIELDS:
-        fields[name.lower()] = typed(F.try_variant_get(v, f"$.{name}", "int"))
+        fields[name.lower()] = F.col(f"_d_{name}").cast("int")
     for name in ("FG_PCT", "FG3_PCT"):
-        fields[name.lower()] = typed(F.try_variant_get(v, f"$.{name}", "float"))
-    return d.withColumns(fields).drop("_v")
+        fields[name.lower()] = F.try_variant_get(v, f"$.{name}", "float")
+    d = d.withColumns({k: F.when(good, e) for k, e in fields.items()})
+    helper = [c for c in d.columns if c.startswith("_")]
+    return d.drop(*helper)
 
 
 def quarantine_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
