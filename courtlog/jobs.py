@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.config import CURRENT_SEASON, FOLLOWED_TEAM_ID, MIN_GAMES, SEASONS
-from courtlog.plans import cache, ingest, live, model, player, team
+from courtlog.plans import cache, dashboard, ingest, live, model, player, team
 from courtlog.sources import feed
 from courtlog.sources.games import (
     PLAYER_STATS_COLUMNS,
@@ -331,3 +331,34 @@ def next_game_prediction(
 
 def next_game_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.next_game_forecast(load_team_games(spark, base_dir))
+
+
+# ----------------------------------------------------------------------------- dashboard
+
+def dashboard_refresh(
+    spark: SparkSession, base_dir: str, season: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Recompute and write every dashboard table; one row per table written."""
+    out = out_dir or new_work_dir(spark, "dashboard")
+    return dashboard.refresh_tables(spark, base_dir, out, season)
+
+
+def cached_call(
+    spark: SparkSession, base_dir: str, team_id: str = FOLLOWED_TEAM_ID,
+    season: str = CURRENT_SEASON, as_of: datetime | None = None, store_dir: str | None = None,
+) -> DataFrame:
+    """Serve the team-games request through the cache: once cold, then again warm.
+
+    The store and access log start as copies of the landed ones (below ``store_dir``).
+    ``as_of`` defaults to the newest access time. Returns the cells served by both
+    calls; the second is served from the snapshot the first one stored.
+    """
+    work = store_dir or new_work_dir(spark, "cache")
+    store, access = f"{work}/snapshots", f"{work}/access_log"
+    if not dashboard.store_exists(spark, store):
+        dashboard.seed_store(spark, base_dir, store, access)
+    if as_of is None:
+        as_of = read_table(spark, base_dir, "cache_access").agg(F.max("ts")).first()[0]
+    first = dashboard.cached_team_games(spark, base_dir, store, access, team_id, season, as_of)
+    second = dashboard.cached_team_games(spark, base_dir, store, access, team_id, season, as_of)
+    return first.withColumn("call", F.lit(1)).unionByName(second.withColumn("call", F.lit(2)))

@@ -62,19 +62,26 @@ def decode_payloads(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     JSON text. A payload is valid when it is a JSON object of arrays of equal length;
     the others go to quarantine with their key and a reason.
     """
+    if "first_row" not in snapshots.columns:
+        snapshots = snapshots.withColumn("first_row", F.lit(0).cast("long"))
     frame = F.from_json("payload", "map<string, array<variant>>")
     lengths = F.array_distinct(F.transform(F.map_values(F.col("frame")), lambda a: F.size(a)))
-    checked = snapshots.select("key", "payload", "written_at", frame.alias("frame")).withColumn(
+    checked = snapshots.select(
+        "key", "payload", "written_at", "first_row", frame.alias("frame")
+    ).withColumn(
         "reason",
         F.when(F.col("frame").isNull(), F.lit("invalid_json"))
         .when(F.size(lengths) > 1, F.lit("ragged")),
     )
     good = checked.filter(F.col("reason").isNull())
-    cols = good.select("key", "written_at", F.explode("frame").alias("column", "values"))
+    cols = good.select(
+        "key", "written_at", "first_row", F.explode("frame").alias("column", "values")
+    )
     cells = cols.select(
-        "key", "written_at", "column", F.posexplode("values").alias("row_no", "v")
+        "key", "written_at", "first_row", "column", F.posexplode("values").alias("row_no", "v")
     ).select(
-        "key", "written_at", F.col("row_no").cast("int").alias("row_no"), "column",
+        "key", "written_at", (F.col("first_row") + F.col("row_no")).cast("int").alias("row_no"),
+        "column",
         F.to_json("v").alias("value"),
     )
     quarantine = checked.filter(F.col("reason").isNotNull()).select(
@@ -92,13 +99,13 @@ def encode_team_games(
     """Snapshot rows of ``get_team_games(team, season)`` for every team season.
 
     A frame is the team season's current games newest first. It is stored in pages of
-    at most ``page_rows`` rows (``page`` 0, 1, ...), so no snapshot row, and no task
-    building one, holds an unbounded frame.
+    at most ``page_rows`` rows; ``first_row`` is the frame row number of a page's first
+    row. No snapshot row, and no task building one, holds an unbounded frame.
     """
     ranked = ordered_position(
         games, ["team_id", "season"], newest_first_chunk("game_date"), [F.col("game_id")]
     )
-    ranked = ranked.withColumn("page", F.floor((F.col("pos") - 1) / page_rows).cast("int"))
+    ranked = ranked.withColumn("page", F.floor((F.col("pos") - 1) / page_rows).cast("long"))
     row = F.struct(
         F.col("pos"),
         *[(F.date_format(c, "yyyy-MM-dd") if c == "game_date" else F.col(c)).alias(name)
@@ -113,7 +120,7 @@ def encode_team_games(
     written = F.lit(written_at) if isinstance(written_at, datetime) else written_at
     return pages.select(
         team_games_key(F.col("team_id"), F.col("season")).alias("key"),
-        "page",
+        (F.col("page") * page_rows).alias("first_row"),
         payload.alias("payload"),
         written.cast("timestamp").alias("written_at"),
         (written.cast("timestamp") + F.make_interval(secs=F.lit(ttl_seconds))).alias("expires_at"),
