@@ -64,6 +64,11 @@ def feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 # ----------------------------------------------------------------------------- team
 
+# Value columns read by the radar and rolling-form queries.
+_RADAR = ["season", "pts", "reb", "ast", "stl", "blk"]
+_FORM = ["season", "game_date", "pts", "fg_pct", "fg3_pct", "reb", "ast"]
+
+
 def game_log_scan(
     spark: SparkSession, base_dir: str, team_id: str = FOLLOWED_TEAM_ID,
     season: str = CURRENT_SEASON,
@@ -75,35 +80,36 @@ def season_union(
     spark: SparkSession, base_dir: str, team_id: str = FOLLOWED_TEAM_ID,
     seasons: Sequence[str] | None = None,
 ) -> DataFrame:
-    return team.season_union(load_team_games(spark, base_dir), team_id, seasons)
+    games = load_team_games(spark, base_dir, columns=["season", "game_date", "pts", "wl"])
+    return team.season_union(games, team_id, seasons)
 
 
 def season_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.season_comparison(load_team_games(spark, base_dir))
+    return team.season_comparison(load_team_games(spark, base_dir, columns=["season", "pts", "fg_pct", "fg3_pct", "reb", "ast"]))
 
 
 def game_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.game_summary(load_team_games(spark, base_dir))
+    return team.game_summary(load_team_games(spark, base_dir, columns=["game_date", "pts", "fg_pct", "fg3_pct"]))
 
 
 def win_loss(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.win_loss(load_team_games(spark, base_dir))
+    return team.win_loss(load_team_games(spark, base_dir, columns=["season", "wl"]))
 
 
 def team_radar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.team_radar(load_team_games(spark, base_dir))
+    return team.team_radar(load_team_games(spark, base_dir, columns=_RADAR))
 
 
 def radar_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.radar_range(load_team_games(spark, base_dir))
+    return team.radar_range(load_team_games(spark, base_dir, columns=_RADAR))
 
 
 def shooting_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.shooting_heatmap(load_team_games(spark, base_dir))
+    return team.shooting_heatmap(load_team_games(spark, base_dir, columns=["game_date", "fg_pct", "fg3_pct"]))
 
 
 def min_games_gate(spark: SparkSession, base_dir: str, min_games: int = MIN_GAMES) -> DataFrame:
-    return team.min_games_gate(load_team_games(spark, base_dir), min_games)
+    return team.min_games_gate(load_team_games(spark, base_dir, columns=["season"]), min_games)
 
 
 def date_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,27 +127,28 @@ def recent_games(
 
 
 def recent_games_per_team(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.recent_games_per_team(load_team_games(spark, base_dir))
+    return team.recent_games_per_team(load_team_games(spark, base_dir, columns=["game_date", "matchup", "wl", "pts"]))
 
 
 def rolling_form(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.rolling_form(load_team_games(spark, base_dir))
+    return team.rolling_form(load_team_games(spark, base_dir, columns=_FORM))
 
 
 def rolling_form_chronological(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.rolling_form_chronological(load_team_games(spark, base_dir))
+    return team.rolling_form_chronological(load_team_games(spark, base_dir, columns=_FORM))
 
 
 def rolling_form_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.rolling_form_sizes(load_team_games(spark, base_dir))
+    return team.rolling_form_sizes(load_team_games(spark, base_dir, columns=["season", "game_date", "pts"]))
 
 
 def scoring_trend(spark: SparkSession, base_dir: str, season: str | None = None) -> DataFrame:
-    return team.scoring_trend(load_team_games(spark, base_dir), season)
+    games = load_team_games(spark, base_dir, columns=["season", "game_date", "pts"])
+    return team.scoring_trend(games, season)
 
 
 def scoring_trend_all_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return team.scoring_trend_all_seasons(load_team_games(spark, base_dir))
+    return team.scoring_trend_all_seasons(load_team_games(spark, base_dir, columns=["game_date", "pts"]))
 
 
 # ----------------------------------------------------------------------------- players
@@ -164,7 +171,7 @@ def player_log_scan(
 
 
 def roster_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = current_player_rows(read_table(spark, base_dir, "player_game_log"))
+    rows = current_player_rows(read_table(spark, base_dir, "player_game_log"), columns=["team_id"])
     return player.roster_enrich(rows, roster_names(read_table(spark, base_dir, "roster")))
 
 

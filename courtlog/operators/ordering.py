@@ -45,19 +45,17 @@ def ordered_position(
     """
     by = list(by)
     d = df.withColumn("_chunk", chunk)
-    in_chunk = Window.partitionBy(*by, "_chunk")
-    d = d.withColumn("_rn", F.row_number().over(in_chunk.orderBy(*within))).withColumn(
-        "_n", F.count(F.lit(1)).over(in_chunk)
-    )
+    # Offsets come from a grouped count over the same input, so Spark reuses the input's
+    # exchange instead of recomputing it; the counts (one row per chunk) are small.
+    counts = d.groupBy(*by, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        d.filter(F.col("_rn") == 1)
-        .select(*by, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    )
+    offsets = counts.select(*by, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    in_chunk = Window.partitionBy(*by, "_chunk").orderBy(*within)
+    ranked = d.withColumn("_rn", F.row_number().over(in_chunk))
     return (
-        d.join(offsets, [*by, "_chunk"], "inner")
+        ranked.join(offsets, [*by, "_chunk"], "inner")
         .withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
-        .drop("_chunk", "_rn", "_n", "_off")
+        .drop("_chunk", "_rn", "_off")
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -111,7 +112,12 @@ def fit_forest(
     seed: int = SEED,
     max_depth: int = FOREST_MAX_DEPTH,
 ) -> PipelineModel:
-    """Scaling fitted on ``train`` + random forest of ``trees`` trees on all features."""
+    """Scaling fitted on ``train`` + random forest of ``trees`` trees on all features.
+
+    The training rows are persisted for the fit: moments, split finding and tree
+    growing each pass over them, and their plan (windows, joins) runs once.
+    """
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     moments = fit_moments(train, cols)
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features")
     forest = RandomForestRegressor(
@@ -121,6 +127,7 @@ def fit_forest(
     fitted = Pipeline(stages=[_scaling_stage(moments), assembler, forest]).fit(
         train.withColumn(label, F.col(label).cast("double"))
     )
+    train.unpersist()
     return fitted
 
 

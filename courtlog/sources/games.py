@@ -7,6 +7,8 @@ the exchange carries dates and 32-bit ints instead of text and longs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +40,35 @@ def type_team_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def current_team_games(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """One typed row per (team_id, game_id): its latest landing, with ``landed_at``."""
-    return latest_per_key(type_team_rows(raw, strict), ["team_id", "game_id"], _LATEST)
+def _only(df: DataFrame, keys: list[str], columns: Sequence[str] | None) -> DataFrame:
+    """Keep keys, ``landed_at`` and ``columns`` (all when None) before picking the latest.
+
+    The latest landing is picked with a struct of every kept column, which the
+    optimizer cannot prune afterwards; projecting first lets the scan read only the
+    columns a query uses.
+    """
+    if columns is None:
+        return df
+    keep = keys + [c for c in df.columns if c in columns and c not in keys] + ["landed_at"]
+    return df.select(*dict.fromkeys(keep))
+
+
+def current_team_games(
+    raw: DataFrame, strict: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One typed row per (team_id, game_id): its latest landing, with ``landed_at``.
+
+    ``columns`` limits the value columns carried (default: all).
+    """
+    keys = ["team_id", "game_id"]
+    return latest_per_key(_only(type_team_rows(raw, strict), keys, columns), keys, _LATEST)
 
 
-def load_team_games(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+def load_team_games(
+    spark: SparkSession, base_dir: str, strict: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Current team games of the landed ``team_game_log`` in ``base_dir``."""
-    return current_team_games(read_table(spark, base_dir, "team_game_log"), strict)
+    return current_team_games(read_table(spark, base_dir, "team_game_log"), strict, columns)
 
 
 def type_player_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -61,9 +84,15 @@ def type_player_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def current_player_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """One typed row per (player_id, game_id): its latest landing."""
-    return latest_per_key(type_player_rows(raw, strict), ["player_id", "game_id"], _LATEST)
+def current_player_rows(
+    raw: DataFrame, strict: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One typed row per (player_id, game_id): its latest landing.
+
+    ``columns`` limits the value columns carried (default: all).
+    """
+    keys = ["player_id", "game_id"]
+    return latest_per_key(_only(type_player_rows(raw, strict), keys, columns), keys, _LATEST)
 
 
 def roster_names(roster: DataFrame) -> DataFrame:
@@ -88,7 +117,9 @@ def player_stats(current_rows: DataFrame, names: DataFrame) -> DataFrame:
 
 def load_player_stats(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Dashboard columns of current player rows of rostered players."""
-    rows = current_player_rows(read_table(spark, base_dir, "player_game_log"), strict)
+    rows = current_player_rows(
+        read_table(spark, base_dir, "player_game_log"), strict, PLAYER_STATS_COLUMNS
+    )
     names = roster_names(read_table(spark, base_dir, "roster"))
     return player_stats(rows, names).select(*PLAYER_STATS_COLUMNS)
 
