@@ -20,7 +20,10 @@ T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 
 def team_rows(spark, rows):
-    """Landed team rows from (team, game, date text, season, pts[, landed offset days])."""
+    """Landed team rows from (team, game, date text, season, pts[, landed offset days]).
+
+    The teams, games and values are made up for the tests.
+    """
     full = []
     for r in rows:
         team, game, date, season, pts = r[:5]
@@ -150,6 +153,7 @@ def test_cache_stats_with_no_access_rows(spark):
 
 
 def _poll(poll_id, minute, games):
+    """A scoreboard poll made up for the tests."""
     return (poll_id, T0 + dt.timedelta(minutes=minute), T0 + dt.timedelta(minutes=minute), games)
 
 
