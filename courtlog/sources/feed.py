@@ -125,3 +125,58 @@ def scan_feed_files(
         "team_id", "game_id", "game_date", "wl", "pts", "reb",
         F.col("fg_pct").cast("float").alias("fg_pct"), F.col("fg3_pct").cast("float").alias("fg3_pct"),
     )
+
+
+# DuckDB statement of the validation over the landed ``feed_records``: one row per line
+# with its reason (null when good); also the base of the tolerant scan's good rows.
+_FEED_CHECKS_SQL = """
+WITH cleaned AS (
+  SELECT record_id, source_file,
+         regexp_replace(coalesce(body, ''), '([:\\[,]\\s*)NaN(\\s*[,}\\]])', '\\1null\\2', 'g') AS j
+  FROM feed_records),
+parsed AS (
+  SELECT record_id, CASE WHEN json_valid(j) AND json_type(j) = 'OBJECT' THEN j END AS j FROM cleaned),
+counts AS (
+  SELECT record_id, j, unnest(['PTS', 'REB', 'AST', 'STL', 'BLK']) AS f FROM parsed WHERE j IS NOT NULL),
+typed AS (
+  SELECT record_id, f, json_type(j, '$.' || f) AS t,
+         TRY_CAST(json_extract_string(j, '$.' || f) AS DOUBLE) AS v
+  FROM counts),
+flags AS (
+  SELECT record_id,
+    bool_or(t IS NOT NULL AND t <> 'NULL' AND NOT (t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND v = floor(v)))
+      AS bad_type,
+    bool_or(t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND v = floor(v)
+            AND NOT v BETWEEN -2147483648 AND 2147483647) AS out_of_range
+  FROM typed GROUP BY record_id),
+checked AS (
+  SELECT p.record_id, p.j,
+    CASE WHEN p.j IS NULL THEN 'unparseable'
+         WHEN coalesce(json_type(p.j, '$.TEAM_ID'), 'NULL') = 'NULL'
+           OR coalesce(json_type(p.j, '$.Game_ID'), 'NULL') = 'NULL' THEN 'missing_key'
+         WHEN f.bad_type THEN 'bad_type'
+         WHEN f.out_of_range THEN 'out_of_range' END AS reason
+  FROM parsed p LEFT JOIN flags f USING (record_id))
+"""
+
+FEED_QUARANTINE_SQL = _FEED_CHECKS_SQL + """
+SELECT record_id, reason,
+       CASE WHEN reason IS NULL THEN json_extract_string(j, '$.TEAM_ID') END AS team_id,
+       CASE WHEN reason IS NULL THEN json_extract_string(j, '$.Game_ID') END AS game_id,
+       CASE WHEN reason IS NULL THEN CAST(TRY_CAST(json_extract_string(j, '$.PTS') AS DOUBLE) AS INTEGER)
+            END AS pts
+FROM checked
+"""
+
+TOLERANT_SCAN_SQL = _FEED_CHECKS_SQL + """
+SELECT json_extract_string(j, '$.TEAM_ID') AS team_id, json_extract_string(j, '$.Game_ID') AS game_id,
+       CASE WHEN regexp_full_match(json_extract_string(j, '$.GAME_DATE'), '[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}')
+            THEN CAST(try_strptime(json_extract_string(j, '$.GAME_DATE'), '%b %d, %Y') AS DATE) END
+         AS game_date,
+       json_extract_string(j, '$.WL') AS wl,
+       CAST(TRY_CAST(json_extract_string(j, '$.PTS') AS DOUBLE) AS INTEGER) AS pts,
+       CAST(TRY_CAST(json_extract_string(j, '$.REB') AS DOUBLE) AS INTEGER) AS reb,
+       CAST(TRY_CAST(json_extract_string(j, '$.FG_PCT') AS DOUBLE) AS FLOAT) AS fg_pct,
+       CAST(TRY_CAST(json_extract_string(j, '$.FG3_PCT') AS DOUBLE) AS FLOAT) AS fg3_pct
+FROM checked WHERE reason IS NULL
+"""

@@ -124,7 +124,7 @@ def load_player_stats(spark: SparkSession, base_dir: str, strict: bool = False)
     return player_stats(rows, names).select(*PLAYER_STATS_COLUMNS)
 
 
-# Current team games in DuckDB SQL over the landed ``team_game_log``: the reference
+# Current team games in DuckDB SQL over the landed ``team_game_log``: the base
 # (NaN is tested on its text: DuckDB's isnan misses the sign-bit NaN of the landed files)
 # statement the team queries' SQL builds on (a WITH item named current_team_games).
 CURRENT_TEAM_GAMES_SQL = """

@@ -6,6 +6,7 @@ import pytest
 
 from courtlog import jobs
 from courtlog.plans import cache, ingest, live, model, player, team
+from courtlog.sources import feed
 from tests.compare import diff, duckdb_over, spark_rows, sql_rows
 
 CASES = {
@@ -49,6 +50,7 @@ CASES = {
     "train_test_split": (jobs.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
     "zscore": (jobs.zscore, model.ZSCORE_SQL),
     "r2_metric": (jobs.r2_metric, model.R2_METRIC_SQL),
+    "feed_quarantine": (jobs.feed_quarantine, feed.FEED_QUARANTINE_SQL),
 }
 
 
