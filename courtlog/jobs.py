@@ -34,7 +34,7 @@ from courtlog.storage import new_work_dir
 def team_games_load(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write current team games partitioned by season; return the stored table."""
+    """Write current team games as a new table partitioned by season; return it."""
     out = out_dir or new_work_dir(spark, "team_games")
     ingest.write_team_games(read_table(spark, base_dir, "team_game_log"), out, strict)
     return spark.read.parquet(out).select(*TEAM_GAME_COLUMNS)
@@ -242,7 +242,7 @@ def snapshot_expire_sweep(
     snaps = read_table(spark, base_dir, "cache_snapshot")
     when = as_of if as_of is not None else cache.latest_time(snaps, "written_at")
     out = out_dir or new_work_dir(spark, "snapshots")
-    cache.expire_sweep(snaps, when).write.mode("overwrite").parquet(out)
+    cache.expire_sweep(snaps, when).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

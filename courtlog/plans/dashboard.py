@@ -23,7 +23,7 @@ from courtlog.sources.tables import read_table
 def refresh_tables(
     spark: SparkSession, base_dir: str, out_dir: str, season: str | None = None
 ) -> DataFrame:
-    """Write every dashboard table for one season (or all) below ``out_dir``.
+    """Write every dashboard table for one season (or all) below a new ``out_dir``.
 
     Returns one row per table written: name, row count and path.
     """
@@ -54,7 +54,7 @@ def refresh_tables(
     written = []
     for name, df in tables.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(written, "table string, rows bigint, path string")
 

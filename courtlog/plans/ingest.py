@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlog.operators.merge import upsert, write_partitioned
+from courtlog.operators.merge import upsert, write_new_table
 from courtlog.sources.games import (
     PLAYER_STATS_COLUMNS,
     TEAM_GAME_COLUMNS,
@@ -24,13 +24,13 @@ _LATEST = [("landed_at", True)]
 
 
 def write_team_games(raw: DataFrame, path: str, strict: bool = False) -> None:
-    """Write current team games of ``raw`` landings to ``path``, partitioned by season."""
-    write_partitioned(current_team_games(raw, strict).select(*TEAM_TABLE_COLUMNS), path, ["season"])
+    """Write current team games of ``raw`` landings as a new table at ``path``, by season."""
+    write_new_table(current_team_games(raw, strict).select(*TEAM_TABLE_COLUMNS), path, ["season"])
 
 
 def write_player_stats(stats: DataFrame, path: str) -> None:
-    """Write player stats (current rows of rostered players) partitioned by season."""
-    write_partitioned(stats.select(*PLAYER_STATS_COLUMNS), path, ["season"])
+    """Write player stats (current rows of rostered players) as a new table, by season."""
+    write_new_table(stats.select(*PLAYER_STATS_COLUMNS), path, ["season"])
 
 
 def upsert_team_games(
@@ -82,5 +82,5 @@ WHERE rn = 1
 
 
 def write_partitioned_player_games(rows: DataFrame, path: str) -> None:
-    """Write typed current player rows (all columns) partitioned by season."""
-    write_partitioned(rows.select(*PLAYER_TABLE_COLUMNS), path, ["season"])
+    """Write typed current player rows (all columns) as a new table, by season."""
+    write_new_table(rows.select(*PLAYER_TABLE_COLUMNS), path, ["season"])
