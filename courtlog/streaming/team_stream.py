@@ -59,6 +59,13 @@ def apply_batch(
     """Merge one batch of landed rows and refresh the chosen dashboard tables."""
     current_path = f"{out_dir}/current_team_games"
     batch = type_team_rows(batch_raw).select(*ingest.TEAM_TABLE_COLUMNS)
+    if not outputs:
+        if path_exists(spark, current_path):
+            upsert(spark, current_path, batch, ["team_id", "game_id"], [("landed_at", True)], "season")
+        else:
+            write_partitioned(current_team_games(batch_raw).select(*ingest.TEAM_TABLE_COLUMNS),
+                              current_path, ["season"])
+        return
     touched = batch.select("team_id", "season", "game_date")
     if path_exists(spark, current_path):
         stored = spark.read.parquet(current_path)
