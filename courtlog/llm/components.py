@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     stars, n, digest = scratch.save_counted(start.distinct())
     while n:
         before, stale = (n, digest), stars
-        stars, n, digest = scratch.save_counted(_tie_smaller(_tie_larger(stars)))
+        stars, n, digest = scratch.save_counted(_tie_smaller(_tie_larger(stars)), n)
         scratch.drop(stale)
         if (n, digest) == before:
             break

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from courtlog.storage import new_work_dir
 
+#: Rows of a small table in one file.
+ROWS_PER_FILE = 100_000
+
 
 class Scratch:
     """A folder of this run's own tables below the shared checkpoint folder."""
@@ -30,8 +33,14 @@ class Scratch:
         self._paths[saved] = path
         return saved
 
-    def save_counted(self, df: DataFrame) -> tuple[DataFrame, int, int]:
-        """As :meth:`save`, with the number of rows and an order-free digest of them."""
+    def save_counted(self, df: DataFrame, rows: int | None = None) -> tuple[DataFrame, int, int]:
+        """As :meth:`save`, with the number of rows and an order-free digest of them.
+
+        The table gets one file per :data:`ROWS_PER_FILE` of the ``rows`` expected, or per
+        core where that is unknown, so that small tables do not leave many tiny files.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        df = df.coalesce(cores if rows is None else rows // ROWS_PER_FILE + 1)
         seen = Observation()
         digest = F.sum(F.xxhash64(*df.columns).bitwiseAND(F.lit((1 << 31) - 1)))
         saved = self.save(df.observe(seen, F.count(F.lit(1)).alias("n"), digest.alias("digest")))

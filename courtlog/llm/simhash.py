@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle: int = 3, max_bit
     """
     marked = scratch.save(fingerprints(docs, shingle))
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    distinct = scratch.save(firsts)
+    distinct, _, _ = scratch.save_counted(firsts)
     found = connected_components(near_fingerprints(distinct.select("fingerprint"), max_bits), scratch)
     rooted = distinct.join(found, distinct["fingerprint"] == found["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
