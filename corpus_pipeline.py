@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and documents that have nothing else."""
-    cut = spans.remove_repeats(docs, Scratch(spark, "passages"))
+    cut = spans.remove_repeats(docs)
     emptied = (F.col("n_removed_sentences") > 0) & (F.col("text") == "")
     return quality.with_lengths(cut.where(~emptied).select(docs.columns))
 

@@ -44,7 +44,7 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without passages that an earlier place of the corpus holds too."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    return spans.remove_repeats(docs, Scratch(spark, "passages"))
+    return spans.remove_repeats(docs)
 
 
 def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:

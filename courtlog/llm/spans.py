@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from courtlog.llm.batches import per_slice
-from courtlog.llm.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -35,6 +34,9 @@ class SpanRules:
     cut_every: int = 5
 
 
+#: A run's hash: 96 of 128 bits, so that even a million million runs do not collide.
+HASH = np.dtype([("h1", "<i8"), ("h2", "<i4"), ("rest", "<i4")])
+
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\r\x0b\x0c")] = True
 _STOP = np.zeros(256, bool)
@@ -61,11 +63,11 @@ def sentences(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def runs(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last sentence of every run, and its 128-bit hash as two longs."""
+    """First and last sentence of every run, and the first 12 bytes of its hash."""
     starts, lengths, first = sentences(raw, rules)
     n = len(first)
     if n < rules.sentences or len(starts) < rules.words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, HASH)
     after = np.append(first[1:], len(starts))  # the word after each sentence
     last = np.maximum(np.searchsorted(after, first + rules.words), np.arange(n) + rules.sentences - 1)
     head = np.flatnonzero(last < n)
@@ -76,7 +78,7 @@ def runs(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.ndarr
     hashes = b"".join(
         digest(joined[a:b]) for a, b in zip(offset[first[head]].tolist(), (offset[after[last]] - 1).tolist())
     )
-    return head, last, np.frombuffer(hashes, "<i8").reshape(-1, 2)
+    return head, last, np.frombuffer(hashes, HASH)
 
 
 def sentence_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
@@ -87,21 +89,21 @@ def sentence_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
         rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
         head, tail, hashes = (np.concatenate(x) for x in zip(*found))
         columns = [batch.column("doc_id").take(pa.array(rows))]
-        columns += [pa.array(x, t) for x, t in ((head, pa.int32()), (tail, pa.int32()), (hashes[:, 0], pa.int64()), (hashes[:, 1], pa.int64()))]
+        columns += [pa.array(x, t) for x, t in ((head, pa.int32()), (tail, pa.int32()), (hashes["h1"], pa.int64()), (hashes["h2"], pa.int32()))]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "head", "tail", "h1", "h2"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     numbered = docs.where("doc_id is not null").select("doc_id", "text")
-    return numbered.mapInArrow(per_slice(run), f"doc_id {kind}, head int, tail int, h1 long, h2 long")
+    return numbered.mapInArrow(per_slice(run), f"doc_id {kind}, head int, tail int, h1 long, h2 int")
 
 
-def repeated_runs(docs: DataFrame, scratch: Scratch, rules: SpanRules = SpanRules()) -> DataFrame:
+def repeated_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
     """``doc_id, repeats``: per document the runs ``(head, tail)`` that stand earlier too.
 
     The first run of its kind is that in the smallest ``doc_id``, then at the first
     sentence. Documents without such runs have no row.
     """
-    found = scratch.save(sentence_runs(docs, rules))
+    found = sentence_runs(docs, rules)  # cheaper to compute twice than to store
     first = (
         found.groupBy("h1", "h2")
         .agg(F.min(F.struct("doc_id", "head")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -126,7 +128,7 @@ def cut(text: str, repeats: list[dict], rules: SpanRules) -> tuple[str, int, int
     return kept.decode("utf-8").rstrip() if gone[-1:].all() else kept.decode("utf-8"), len(first), int(gone.sum())
 
 
-def remove_repeats(docs: DataFrame, scratch: Scratch, rules: SpanRules = SpanRules()) -> DataFrame:
+def remove_repeats(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text``.
 
     Adds ``n_removed_sentences``; all other columns stay, also a text that has nothing to
@@ -134,7 +136,7 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, rules: SpanRules = SpanRul
     Rows without an id or a text are kept unchanged. Rows that share a ``doc_id`` must
     hold the same text; they count as one document.
     """
-    found = repeated_runs(docs, scratch, rules).withColumnRenamed("doc_id", "__id")
+    found = repeated_runs(docs, rules).withColumnRenamed("doc_id", "__id")
     joined = docs.join(found, docs["doc_id"] == found["__id"], "left").select(*[docs[c] for c in docs.columns], "repeats")
     texts, names = docs.columns.index("text"), [*docs.columns, "n_removed_sentences"]
 
