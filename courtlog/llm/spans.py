@@ -62,70 +62,70 @@ def sentences(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.
     return starts, ends - starts, np.concatenate(([0], np.flatnonzero(stop)[:-1] + 1))
 
 
+def last_sentences(first: np.ndarray, n_words: int, rules: SpanRules) -> np.ndarray:
+    """Last sentence of the run that starts at each sentence; too large a number where the text ends before."""
+    after = np.append(first[1:], n_words)
+    return np.maximum(np.searchsorted(after, first + rules.words), np.arange(len(first)) + rules.sentences - 1)
+
+
 def runs(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last sentence of every run, and the first 12 bytes of its hash."""
+    """First sentence and hash of every run, and whether the text holds the run before."""
     starts, lengths, first = sentences(raw, rules)
-    n = len(first)
-    if n < rules.sentences or len(starts) < rules.words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, HASH)
-    after = np.append(first[1:], len(starts))  # the word after each sentence
-    last = np.maximum(np.searchsorted(after, first + rules.words), np.arange(n) + rules.sentences - 1)
-    head = np.flatnonzero(last < n)
-    last = last[head]
+    last = last_sentences(first, len(starts), rules) if len(first) else first
+    head = np.flatnonzero(last < len(first))
     joined = b" ".join(raw.lower().split())
-    offset = np.concatenate(([0], np.cumsum(lengths + 1)))
+    word = np.concatenate(([0], np.cumsum(lengths + 1)))  # where each word starts once joined
+    ends = word[np.append(first, len(starts))[last[head] + 1]] - 1
     digest = xxhash.xxh3_128_digest
-    hashes = b"".join(
-        digest(joined[a:b]) for a, b in zip(offset[first[head]].tolist(), (offset[after[last]] - 1).tolist())
+    hashes = np.frombuffer(
+        b"".join(digest(joined[a:b]) for a, b in zip(word[first[head]].tolist(), ends.tolist())), HASH
     )
-    return head, last, np.frombuffer(hashes, HASH)
+    again = np.ones(len(head), bool)
+    again[np.unique(hashes["h1"], return_index=True)[1]] = False
+    return head, hashes, again
 
 
 def sentence_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
-    """``doc_id, head, tail, h1, h2``: every run of sentences of documents that have an id."""
+    """``doc_id, head, again, h1, h2``: every run of sentences of documents that have an id."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [runs((t or "").encode("utf-8", "replace"), rules) for t in batch.column("text").to_pylist()]
         rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-        head, tail, hashes = (np.concatenate(x) for x in zip(*found))
-        columns = [batch.column("doc_id").take(pa.array(rows))]
-        columns += [pa.array(x, t) for x, t in ((head, pa.int32()), (tail, pa.int32()), (hashes["h1"], pa.int64()), (hashes["h2"], pa.int32()))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "head", "tail", "h1", "h2"])
+        head, hashes, again = (np.concatenate(x) for x in zip(*found))
+        columns = [pa.array(head, pa.int32()), pa.array(again), pa.array(hashes["h1"]), pa.array(hashes["h2"])]
+        ids = batch.column("doc_id").take(pa.array(rows))
+        return pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "head", "again", "h1", "h2"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     numbered = docs.where("doc_id is not null").select("doc_id", "text")
-    return numbered.mapInArrow(per_slice(run), f"doc_id {kind}, head int, tail int, h1 long, h2 int")
+    return numbered.mapInArrow(per_slice(run), f"doc_id {kind}, head int, again boolean, h1 long, h2 int")
 
 
 def repeated_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
-    """``doc_id, repeats``: per document the runs ``(head, tail)`` that stand earlier too.
+    """``doc_id, repeats``: per document the first sentences of runs that stand earlier too.
 
-    The first run of its kind is that in the smallest ``doc_id``, then at the first
-    sentence. Documents without such runs have no row.
+    The first run of its kind is that in the smallest ``doc_id``, and there the one nearest
+    the start. Documents without such runs have no row.
     """
     found = sentence_runs(docs, rules)  # cheaper to compute twice than to store
-    first = (
-        found.groupBy("h1", "h2")
-        .agg(F.min(F.struct("doc_id", "head")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-    )
-    later = found.join(first, ["h1", "h2"]).where("struct(doc_id, head) <> first")
-    return later.groupBy("doc_id").agg(F.collect_list(F.struct("head", "tail")).alias("repeats"))
+    first = found.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    later = found.join(first.where("n > 1"), ["h1", "h2"]).where("again or doc_id <> first_id")
+    return later.groupBy("doc_id").agg(F.collect_list("head").alias("repeats"))
 
 
-def cut(text: str, repeats: list[dict], rules: SpanRules) -> tuple[str, int, int]:
-    """``text`` without the sentences that ``repeats`` cover, how many it had, and how many went."""
+def cut(text: str, repeats: list[int], rules: SpanRules) -> tuple[str, int]:
+    """``text`` without the sentences of the runs that start at ``repeats``, and how many went."""
     raw = text.encode("utf-8", "replace")
     starts, _, first = sentences(raw, rules)
     steps = np.zeros(len(first) + 1, np.int64)
-    np.add.at(steps, [r["head"] for r in repeats], 1)
-    np.add.at(steps, [r["tail"] + 1 for r in repeats], -1)
+    np.add.at(steps, repeats, 1)
+    np.add.at(steps, last_sentences(first, len(starts), rules)[repeats] + 1, -1)
     gone = np.cumsum(steps)[:-1] > 0
     edges = np.append(starts[first], len(raw))
-    edges[:1] = 0
-    changes = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])))).reshape(-1, 2)
-    kept = b"".join(raw[edges[a] : edges[b]] for a, b in changes.tolist())
-    return kept.decode("utf-8").rstrip() if gone[-1:].all() else kept.decode("utf-8"), len(first), int(gone.sum())
+    edges[0] = 0
+    kept = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])))).reshape(-1, 2)
+    clean = b"".join(raw[edges[a] : edges[b]] for a, b in kept.tolist()).decode("utf-8")
+    return clean.rstrip() if gone[-1] else clean, int(gone.sum())
 
 
 def remove_repeats(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
@@ -143,7 +143,7 @@ def remove_repeats(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         out, gone = [], []
         for text, repeats in zip(batch.column(texts).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-            text, _, n = cut(text, repeats, rules) if repeats else (text, 0, 0)
+            text, n = cut(text, repeats, rules) if repeats else (text, 0)
             out.append(text)
             gone.append(n)
         columns = batch.columns[:-1]
