@@ -26,7 +26,7 @@ from courtlog.sources.games import (
     roster_names,
 )
 from courtlog.sources.tables import read_table
-from courtlog.storage import new_work_dir
+from courtlog.storage import new_work_dir, next_version, read_current
 
 
 # ----------------------------------------------------------------------------- ingest
@@ -34,8 +34,11 @@ from courtlog.storage import new_work_dir
 def team_games_load(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write current team games as a new table partitioned by season; return it."""
-    out = out_dir or new_work_dir(spark, "team_games")
+    """Write current team games as a table partitioned by season; return it.
+
+    Each run writes a new version below ``out_dir``; the newest complete one counts.
+    """
+    out = next_version(spark, out_dir or new_work_dir(spark, "team_games"))
     ingest.write_team_games(read_table(spark, base_dir, "team_game_log"), out, strict)
     return spark.read.parquet(out).select(*TEAM_GAME_COLUMNS)
 
@@ -43,8 +46,8 @@ def team_games_load(
 def player_stats_load(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write rostered players' current game rows partitioned by season; return them."""
-    out = out_dir or new_work_dir(spark, "player_stats")
+    """Write rostered players' current game rows, as ``team_games_load`` does; return them."""
+    out = next_version(spark, out_dir or new_work_dir(spark, "player_stats"))
     ingest.write_player_stats(load_player_stats(spark, base_dir, strict), out)
     return spark.read.parquet(out).select(*PLAYER_STATS_COLUMNS)
 
@@ -179,6 +182,10 @@ def player_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return player.player_leaderboard(load_player_stats(spark, base_dir))
 
 
+def player_scoring_trend(spark: SparkSession, base_dir: str, season: str | None = None) -> DataFrame:
+    return player.player_scoring_trend(load_player_stats(spark, base_dir), season)
+
+
 def player_compare(
     spark: SparkSession, base_dir: str, player1: str | None = None, player2: str | None = None,
     season: str | None = None,
@@ -238,12 +245,17 @@ def latest_unexpired(spark: SparkSession, base_dir: str, as_of: datetime | None
 def snapshot_expire_sweep(
     spark: SparkSession, base_dir: str, as_of: datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the snapshot store without rows expired at ``as_of``; return what stays."""
+    """Rewrite the snapshot store without rows expired at ``as_of``; return what stays.
+
+    The store at ``out_dir`` starts with the landed snapshots if it holds none yet.
+    """
     snaps = read_table(spark, base_dir, "cache_snapshot")
-    when = as_of if as_of is not None else cache.latest_time(snaps, "written_at")
     out = out_dir or new_work_dir(spark, "snapshots")
-    cache.expire_sweep(snaps, when).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    if read_current(spark, out) is None:
+        snaps.write.parquet(next_version(spark, out))
+    when = as_of if as_of is not None else snaps.agg(F.max("written_at")).first()[0]
+    cache.sweep_store(spark, out, when)
+    return read_current(spark, out)
 
 
 def snapshot_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -271,6 +283,10 @@ def call_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return cache.call_latency(read_table(spark, base_dir, "cache_access"))
 
 
+def snapshot_write_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cache.snapshot_write_load(read_table(spark, base_dir, "cache_snapshot"))
+
+
 def cache_stats(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
     access = read_table(spark, base_dir, "cache_access")
     when = as_of if as_of is not None else cache.latest_time(access, "ts")
@@ -345,8 +361,11 @@ def next_game_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, base_dir: str, season: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute and write every dashboard table; one row per table written."""
-    out = out_dir or new_work_dir(spark, "dashboard")
+    """Recompute and write every dashboard table; one row per table written.
+
+    Each run writes all tables below a new version folder of ``out_dir``.
+    """
+    out = next_version(spark, out_dir or new_work_dir(spark, "dashboard"))
     return dashboard.refresh_tables(spark, base_dir, out, season)
 
 

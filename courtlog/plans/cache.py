@@ -17,6 +17,7 @@ from courtlog.config import STATS_TTL_SECONDS
 from courtlog.functions.keys import team_games_key
 from courtlog.operators.latest import latest_per_key
 from courtlog.operators.ordering import newest_first_chunk, ordered_position
+from courtlog.storage import next_version, read_current
 
 SNAPSHOT_COLUMNS = ["key", "payload", "written_at", "expires_at"]
 
@@ -41,18 +42,36 @@ def latest_time(df: DataFrame, col: str) -> Column:
 def latest_unexpired(snapshots: DataFrame, as_of: Time) -> DataFrame:
     """Per key, the newest snapshot written by ``as_of`` and still valid after it."""
     valid = snapshots.filter((F.col("written_at") <= as_of) & (F.col("expires_at") > as_of))
-    return latest_per_key(valid.select(*SNAPSHOT_COLUMNS), ["key"], _NEWEST_WRITE)
+    return newest_writes(valid)
+
+
+def _stored(snapshots: DataFrame) -> DataFrame:
+    """Snapshot columns, with the page offset ``first_row`` where the store has one."""
+    paged = ["first_row"] if "first_row" in snapshots.columns else []
+    return snapshots.select(*SNAPSHOT_COLUMNS, *paged)
+
+
+def newest_writes(snapshots: DataFrame) -> DataFrame:
+    """Per key the newest write: one row, or all of its pages in a store with pages."""
+    rows = _stored(snapshots)
+    if "first_row" not in rows.columns:
+        return latest_per_key(rows, ["key"], _NEWEST_WRITE)
+    pages = latest_per_key(rows, ["key", "first_row"], _NEWEST_WRITE)
+    newest = rows.groupBy("key").agg(F.max("written_at").alias("written_at"))
+    return pages.join(newest, ["key", "written_at"], "left_semi")
 
 
 def merge_snapshots(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """Store after writing ``batch``: per key the newest row over both."""
-    both = store.select(*SNAPSHOT_COLUMNS).unionByName(batch.select(*SNAPSHOT_COLUMNS))
-    return latest_per_key(both, ["key"], _NEWEST_WRITE)
+    """Store after writing ``batch``: per key the newest write over both, with all its pages."""
+    both = _stored(store).unionByName(_stored(batch), allowMissingColumns=True)
+    if "first_row" in both.columns:
+        both = both.fillna(0, ["first_row"])
+    return newest_writes(both)
 
 
 def expire_sweep(snapshots: DataFrame, as_of: Time) -> DataFrame:
     """Snapshots still valid after ``as_of``; repeats are kept."""
-    return snapshots.filter(F.col("expires_at") > as_of).select(*SNAPSHOT_COLUMNS)
+    return snapshots.filter(F.col("expires_at") > as_of).transform(_stored)
 
 
 def decode_payloads(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,10 +83,15 @@ def decode_payloads(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     if "first_row" not in snapshots.columns:
         snapshots = snapshots.withColumn("first_row", F.lit(0).cast("long"))
-    frame = F.from_json("payload", "map<string, array<variant>>")
+    # Inside brackets, text before or after the object makes the whole line invalid.
+    listed = F.concat(F.lit("["), "payload", F.lit("]"))
+    frames = F.from_json(listed, "array<map<string, array<variant>>>")
+    texts = F.from_json(listed, "array<map<string, array<string>>>")
+    frame = F.when(F.size(frames) == 1, F.get(frames, F.lit(0)))
     lengths = F.array_distinct(F.transform(F.map_values(F.col("frame")), lambda a: F.size(a)))
     checked = snapshots.select(
-        "key", "payload", "written_at", "first_row", frame.alias("frame")
+        "key", "payload", "written_at", "first_row", frame.alias("frame"),
+        F.get(texts, F.lit(0)).alias("texts"),
     ).withColumn(
         "reason",
         F.when(F.col("frame").isNull(), F.lit("invalid_json"))
@@ -75,14 +99,16 @@ def decode_payloads(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     good = checked.filter(F.col("reason").isNull())
     cols = good.select(
-        "key", "written_at", "first_row", F.explode("frame").alias("column", "values")
-    )
+        "key", "written_at", "first_row", "texts", F.explode("frame").alias("column", "values")
+    ).withColumn("texts", F.col("texts")[F.col("column")])
     cells = cols.select(
-        "key", "written_at", "first_row", "column", F.posexplode("values").alias("row_no", "v")
+        "key", "written_at", "first_row", "column", "texts", F.posexplode("values").alias("row_no", "v")
     ).select(
         "key", "written_at", (F.col("first_row") + F.col("row_no")).cast("int").alias("row_no"),
         "column",
-        F.to_json("v").alias("value"),
+        # A number keeps the digits it was written with, as 43.0; VARIANT would shorten it.
+        F.when(F.schema_of_variant("v").rlike("INT|DECIMAL|DOUBLE|FLOAT"), F.get("texts", F.col("row_no")))
+        .otherwise(F.to_json("v")).alias("value"),
     )
     quarantine = checked.filter(F.col("reason").isNotNull()).select(
         "key", "written_at", "reason", "payload"
@@ -157,6 +183,21 @@ def call_latency(access: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_write_load(snapshots: DataFrame) -> DataFrame:
+    """Per cached function and UTC day: writes, their payload bytes, and snapshots that expire."""
+    fn = F.substring_index("key", ":", 1).alias("fn")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    day = lambda c: F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
+    both = F.array(
+        F.struct(day("written_at").alias("day"), one.alias("w"), F.octet_length("payload").cast("long").alias("b"), none.alias("e")),
+        F.struct(day("expires_at").alias("day"), none.alias("w"), none.alias("b"), one.alias("e")),
+    )
+    rows = snapshots.select(fn, F.inline(both))
+    return rows.groupBy("fn", "day").agg(
+        F.sum("w").alias("writes"), F.sum("b").alias("payload_bytes"), F.sum("e").alias("expiring")
+    )
+
+
 def cache_stats(access: DataFrame, snapshots: DataFrame, as_of: Time) -> DataFrame:
     """One-row cache panel at ``as_of``: counters of the access log and live keys."""
     seen = access.filter(F.col("ts") <= as_of).distinct()
@@ -196,6 +237,14 @@ SELECT key, payload, written_at, expires_at FROM (
 WHERE rn = 1
 """
 
+SNAPSHOT_WRITE_LOAD_SQL = """
+SELECT fn, day, sum(w)::BIGINT AS writes, sum(b)::BIGINT AS payload_bytes, sum(e)::BIGINT AS expiring
+FROM (SELECT split_part(key, ':', 1) AS fn, CAST(written_at AS DATE) AS day, 1 AS w, strlen(payload) AS b, 0 AS e
+      FROM cache_snapshot
+      UNION ALL SELECT split_part(key, ':', 1), CAST(expires_at AS DATE), 0, 0, 1 FROM cache_snapshot)
+GROUP BY fn, day
+"""
+
 HIT_RATE_SQL = """
 WITH once AS (SELECT DISTINCT * FROM cache_access),
 c AS (SELECT fn, count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE NOT hit) AS misses
@@ -226,12 +275,17 @@ FROM c
 
 
 def upsert_snapshots(spark, path: str, batch: DataFrame) -> None:
-    """Write ``batch`` into the snapshot store at ``path`` in place (newest per key wins).
+    """Write ``batch`` into the snapshot store at ``path``: the newest write of a key wins.
 
-    The store holds one row per key; the merged store is checkpointed before it
-    replaces the files it was read from.
+    The merged store becomes the store's next version, so a failed write loses nothing.
     """
-    from courtlog.storage import cut_lineage
+    store = read_current(spark, path)
+    merged = newest_writes(batch) if store is None else merge_snapshots(store, batch)
+    merged.write.parquet(next_version(spark, path))
+
 
-    merged = cut_lineage(merge_snapshots(spark.read.parquet(path), batch))
-    merged.write.mode("overwrite").parquet(path)
+def sweep_store(spark, path: str, as_of: Time) -> None:
+    """Rewrite the snapshot store at ``path`` without the snapshots expired at ``as_of``."""
+    store = read_current(spark, path)
+    if store is not None:
+        expire_sweep(store, as_of).write.parquet(next_version(spark, path))

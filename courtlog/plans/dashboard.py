@@ -85,9 +85,7 @@ def cached_team_games(
     valid = cache.latest_unexpired(store.filter(F.col("key") == key_value), as_of)
     hit = not valid.isEmpty()
     if hit:
-        pages = store.filter(F.col("key") == key_value).join(
-            valid.select("key", "written_at"), ["key", "written_at"], "left_semi"
-        )
+        pages = valid
         source = "cache"
     else:
         from courtlog.sources.games import load_team_games

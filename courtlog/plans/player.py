@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlog.config import SEASONS
-from courtlog.operators.ordering import ordered_position
+from courtlog.operators.ordering import newest_first_chunk, ordered_position
 from courtlog.operators.reshape import to_long
+from courtlog.operators.rolling import rolling_means
 from courtlog.sources.games import roster_names
 
 # Comparison metrics of a player: chart label, source column and rounding digits.
@@ -23,7 +24,7 @@ PLAYER_COMPARE_METRICS = [
 ]
 
 # Chunk key for ranking by a 1-decimal mean descending with nulls last.
-_NULLS_LAST_CHUNK = 2**31 - 1
+_NULLS_LAST_CHUNK = 2**62
 
 
 def _mean(c: str, digits: int):
@@ -55,7 +56,7 @@ def player_leaderboard(stats: DataFrame) -> DataFrame:
     # Rank order: avg_pts descending (nulls last), then name. The 1-decimal mean times
     # ten is an exact integer, so it splits a season into point buckets.
     chunk = F.when(F.col("avg_pts").isNull(), F.lit(_NULLS_LAST_CHUNK)).otherwise(
-        -F.round(F.col("avg_pts") * 10).cast("int")
+        -F.round(F.col("avg_pts") * 10).cast("long")
     )
     ranked = ordered_position(board, ["season"], chunk, [F.col("player_name")], "rank")
     return ranked.select(
@@ -64,6 +65,16 @@ def player_leaderboard(stats: DataFrame) -> DataFrame:
     )
 
 
+def player_scoring_trend(stats: DataFrame, season: str | None = None) -> DataFrame:
+    """Chart series per player and season: date, points and their 5-game mean, newest first."""
+    chosen = stats if season is None else stats.filter(F.col("season") == season)
+    form = rolling_means(
+        chosen, ["player_id", "season"], newest_first_chunk("game_date"), [F.col("game_id")],
+        {"pts_ma_5": ("pts", 5)},
+    )
+    return form.select("player_id", "player_name", "season", "game_id", "game_date", "pts", "pts_ma_5")
+
+
 def player_compare(
     stats: DataFrame, player1: str, player2: str, season: str | None = None
 ) -> DataFrame:
@@ -125,6 +136,14 @@ SELECT player_id, game_id, player_name, game_date, season, pts, reb, ast, fg_pct
 FROM player_stats
 """)
 
+PLAYER_SCORING_TREND_SQL = _with("""
+SELECT player_id, player_name, season, game_id, game_date, pts,
+       CASE WHEN count(pts) OVER w = 5 THEN avg(pts) OVER w END AS pts_ma_5
+FROM player_stats
+WINDOW w AS (PARTITION BY player_id, season ORDER BY game_date DESC NULLS FIRST, game_id
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+""")
+
 # The default player of the scan: the rostered player with the most current games in
 # the current season, ties by smallest id.
 PLAYER_LOG_SCAN_SQL = _with("""

@@ -20,8 +20,8 @@ COUNT_FIELDS = ["PTS", "REB", "AST", "STL", "BLK"]
 # Reasons a feed line is quarantined, in the order they are checked.
 REASONS = ["unparseable", "missing_key", "bad_type", "out_of_range"]
 
-# A bare NaN token standing as a value (after ':' or ',' or '[' and before ',', '}' or ']').
-_BARE_NAN = r"([:\[,]\s*)NaN(\s*[,}\]])"
+# The text up to the next bare NaN; quoted text is passed over as a whole.
+_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+"|N(?!aN))*+)NaN'
 
 GOOD_COLUMNS = ["team_id", "game_id", "game_date", "matchup", "wl", "pts", "reb", "ast", "stl",
                 "blk", "fg_pct", "fg3_pct"]
@@ -35,8 +35,12 @@ def validate_feed(lines: DataFrame, body: str = "body") -> DataFrame:
     The checks run in stages (parse, extract, classify, type) so each VARIANT
     expression is evaluated once per line.
     """
-    cleaned = F.regexp_replace(F.coalesce(F.col(body), F.lit("")), _BARE_NAN, "$1null$2")
-    d = lines.withColumn("_v", F.try_parse_json(cleaned))
+    cleaned = F.regexp_replace(F.coalesce(F.col(body), F.lit("")), _BARE_NAN, "$1null")
+    # Inside brackets, exactly one value means that nothing stands before or after it.
+    listed = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]")))
+    d = lines.withColumn("_l", listed)
+    only = F.try_variant_get("_l", "$[1]", "variant").isNull()
+    d = d.withColumn("_v", F.when(only, F.try_variant_get("_l", "$[0]", "variant")))
     v = F.col("_v")
     extracted = {"_kind": F.schema_of_variant(v)}
     for name in ["TEAM_ID", "Game_ID"] + COUNT_FIELDS:
@@ -56,7 +60,7 @@ def validate_feed(lines: DataFrame, body: str = "body") -> DataFrame:
         numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | (
             kind.startswith("DECIMAL")
         )
-        whole = F.coalesce(numeric & (value == F.floor(value)), F.lit(False))
+        whole = F.coalesce(numeric & (value % 1 == 0), F.lit(False))
         bad_type = bad_type | (present & ~whole)
         out_of_range = out_of_range | (present & whole & ~value.between(INT32_MIN, INT32_MAX))
 

@@ -48,3 +48,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """Number, path and completeness of every version written below ``path``."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    found = []
+    for status in files.listStatus(root):
+        own = status.getPath()
+        if own.getName().startswith("version-"):
+            done = files.exists(spark._jvm.org.apache.hadoop.fs.Path(own, "_SUCCESS"))
+            found.append((int(own.getName()[8:]), own.toString(), done))
+    return sorted(found)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A folder below ``path`` for a new version of what is kept there.
+
+    Runs that write the same output again neither fail nor touch what earlier runs wrote.
+    """
+    last = max((number for number, _, _ in _versions(spark, path)), default=0)
+    return f"{path.rstrip('/')}/version-{last + 1:08d}"
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table kept at ``path``; none if there is none.
+
+    A version whose write failed is passed over, so a killed job never loses the table.
+    """
+    complete = [own for _, own, done in _versions(spark, path) if done]
+    return spark.read.parquet(complete[-1]) if complete else None

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtlog.operators.latest import latest_per_key
-from courtlog.plans.model import path_exists
 from courtlog.sources.schemas import SCOREBOARD_POLLS
-from courtlog.storage import cut_lineage
+from courtlog.storage import next_version, read_current
 from courtlog.streaming.common import read_landing, start
 
 STATE_COLUMNS = ["game_id", "polled_at", "poll_id", "pos", "home_score", "away_score", "period",
@@ -40,12 +39,16 @@ def _state_row() -> Column:
 
 
 def merge_states(spark: SparkSession, path: str, changed: DataFrame) -> None:
-    """Keep, per game, the newest of the stored and the changed states."""
-    rows = changed.select(*STATE_COLUMNS)
-    if path_exists(spark, path):
-        rows = spark.read.parquet(path).select(*STATE_COLUMNS).unionByName(rows)
+    """Keep, per game, the newest of the stored and the changed states.
+
+    The result becomes the next version of the table; ``storage.read_current`` reads it. A
+    batch that is killed while writing leaves the version before it in force.
+    """
+    rows, stored = changed.select(*STATE_COLUMNS), read_current(spark, path)
+    if stored is not None:
+        rows = stored.select(*STATE_COLUMNS).unionByName(rows)
     merged = latest_per_key(rows, ["game_id"], _NEWEST_STATE)
-    cut_lineage(merged).write.mode("overwrite").parquet(path)
+    merged.write.parquet(next_version(spark, path))
 
 
 def run_live_state(

@@ -34,6 +34,8 @@ CASES = {
     "player_log_scan": (jobs.player_log_scan, player.PLAYER_LOG_SCAN_SQL),
     "roster_enrich": (jobs.roster_enrich, player.ROSTER_ENRICH_SQL),
     "player_leaderboard": (jobs.player_leaderboard, player.PLAYER_LEADERBOARD_SQL),
+    "player_scoring_trend": (jobs.player_scoring_trend, player.PLAYER_SCORING_TREND_SQL),
+    "snapshot_write_load": (jobs.snapshot_write_load, cache.SNAPSHOT_WRITE_LOAD_SQL),
     "player_compare": (jobs.player_compare, player.PLAYER_COMPARE_SQL),
     "distinct_players": (jobs.distinct_players, player.DISTINCT_PLAYERS_SQL),
     "fetch_manifest": (jobs.fetch_manifest, player.FETCH_MANIFEST_SQL),
