@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 #: Rows handed to a text function at once; keeps a task's memory small with long texts.
@@ -28,3 +29,9 @@ def per_slice(
             yield function(batch)
 
     return run
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slices ``values[start : start + length]``, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]

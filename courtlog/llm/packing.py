@@ -35,23 +35,23 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, piece, start, length, ids = [], [], [], [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
-            tokens = np.append(byte_bpe.encode(vocabulary, text), np.uint32(end_id)).astype("<u4")
+        for row, own in enumerate(byte_bpe.encode_batch(vocabulary, batch.column("text").to_pylist())):
+            tokens = np.append(own, np.uint32(end_id)).astype("<u4")
             first = (len(tokens) - 1) % capacity + 1
             for number, at in enumerate([0, *range(first, len(tokens), capacity)]):
-                own = tokens[at : at + capacity] if number else tokens[:first]
+                held = tokens[at : at + capacity] if number else tokens[:first]
                 rows.append(row)
                 piece.append(number)
                 start.append(at)
-                length.append(len(own))
-                ids.append(own.tobytes())
+                length.append(len(held))
+                ids.append(held.tobytes())
         columns = [batch.column("doc_id").take(pa.array(rows, pa.int64()))]
         columns += [pa.array(x, t) for x, t in ((piece, pa.int32()), (start, pa.int64()), (length, pa.int64()), (ids, pa.binary()))]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        per_slice(run), f"doc_id {kind}, piece int, start long, length long, ids binary"
+        per_slice(run, byte_bpe.ROWS), f"doc_id {kind}, piece int, start long, length long, ids binary"
     )
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from courtlog.llm.batches import per_slice
+from courtlog.llm.batches import gather, per_slice
 
 SPACE = "▁"
 
@@ -196,7 +196,7 @@ class PieceCodec:
         coded = words.dictionary_encode()
         symbols, counts = self._merge(coded.dictionary)
         which = coded.indices.to_numpy()
-        ids = _gather(symbols, (np.cumsum(counts) - counts)[which], counts[which]).astype(np.int32)
+        ids = gather(symbols, (np.cumsum(counts) - counts)[which], counts[which]).astype(np.int32)
         ends = np.concatenate(([0], np.cumsum(counts[which])))
         return ids, ends[np.searchsorted(heads, text_ends)]
 
@@ -208,7 +208,7 @@ class PieceCodec:
         """The text that ids stand for; bytes that are no valid text give U+FFFD each."""
         if not len(ids):
             return ""
-        raw = _gather(self._texts, self._starts[ids], self._lengths[ids]).tobytes()
+        raw = gather(self._texts, self._starts[ids], self._lengths[ids]).tobytes()
         if not self._special[ids[0]]:
             raw = raw.removeprefix(b" ")
         if not self._special[ids].any():
@@ -237,12 +237,6 @@ class PieceCodec:
         return "".join([*out, _decode_loosely(octets)])
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The slices ``values[start : start + length]``, one after the other."""
-    before = np.cumsum(lengths) - lengths
-    return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
-
-
 def _decode_loosely(raw: bytes) -> str:
     out, at = [], 0
     while at < len(raw):

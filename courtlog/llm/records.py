@@ -74,10 +74,10 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 2
         with store.open_output_stream(f"{path}/{name}") as out:
             out.write(MAGIC + bytes([int(width[-1])]))
             at, first = len(MAGIC) + 1, 0
-            for batch in slices(batches):
+            for batch in slices(batches, byte_bpe.ROWS):
                 rows = []
-                for text in batch.column("text").to_pylist():
-                    ids = np.append(byte_bpe.encode(vocabulary, text), np.uint32(end_id))
+                for own in byte_bpe.encode_batch(vocabulary, batch.column("text").to_pylist()):
+                    ids = np.append(own, np.uint32(end_id))
                     record = frame(ids.astype(width).tobytes())
                     out.write(record)
                     rows.append((shard, name, at, len(record), first, len(ids)))
