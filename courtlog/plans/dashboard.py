@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.plans import cache, ingest, live, player, team
-from courtlog.plans.model import path_exists
 from courtlog.sources.games import load_player_stats
 from courtlog.sources.schemas import CACHE_ACCESS
 from courtlog.sources.tables import read_table
+from courtlog.storage import path_exists
 
 
 def refresh_tables(

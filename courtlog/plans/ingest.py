@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlog.operators.merge import upsert, write_new_table
+from courtlog.operators.merge import merged_rows, upsert, write_new_table
 from courtlog.sources.games import (
     PLAYER_STATS_COLUMNS,
     TEAM_GAME_COLUMNS,
@@ -20,9 +20,6 @@ PLAYER_TABLE_COLUMNS = [
     "reb", "ast", "stl", "blk", "tov", "pf", "fg_pct", "fg3_pct", "ft_pct", "landed_at",
 ]
 
-_LATEST = [("landed_at", True)]
-
-
 def write_team_games(raw: DataFrame, path: str, strict: bool = False) -> None:
     """Write current team games of ``raw`` landings as a new table at ``path``, by season."""
     write_new_table(current_team_games(raw, strict).select(*TEAM_TABLE_COLUMNS), path, ["season"])
@@ -35,18 +32,36 @@ def write_player_stats(stats: DataFrame, path: str) -> None:
 
 def upsert_team_games(
     spark: SparkSession, path: str, batch_raw: DataFrame, strict: bool = False
-) -> int:
-    """Merge landed team rows into the current team-games table at ``path``."""
-    batch = type_team_rows(batch_raw, strict).select(*TEAM_TABLE_COLUMNS)
-    return upsert(spark, path, batch, ["team_id", "game_id"], _LATEST, "season")
+) -> DataFrame:
+    """Merge landed team rows into the team-games table at ``path``; see ``merge_team_games``."""
+    return merge_team_games(spark, path, type_team_rows(batch_raw, strict))
+
+
+def merge_team_games(spark: SparkSession, path: str, typed: DataFrame) -> DataFrame:
+    """Merge typed team rows into the table at ``path``.
+
+    Returns where each game of the batch was or is: season, date and landing time.
+    """
+    batch = typed.select(*TEAM_TABLE_COLUMNS)
+    return upsert(spark, path, batch, ["team_id", "game_id"], "landed_at", "season", ["game_date"])
+
+
+def stored_team_games(spark: SparkSession, path: str) -> DataFrame:
+    """Current team games of a table that batches have been merged into."""
+    return merged_rows(spark.read.parquet(path), ["season", "team_id", "game_id"], "landed_at")
 
 
 def upsert_player_games(
     spark: SparkSession, path: str, batch_raw: DataFrame, strict: bool = False
-) -> int:
+) -> DataFrame:
     """Merge landed player rows into the current player-games table at ``path``."""
     batch = type_player_rows(batch_raw, strict).select(*PLAYER_TABLE_COLUMNS)
-    return upsert(spark, path, batch, ["player_id", "game_id"], _LATEST, "season")
+    return upsert(spark, path, batch, ["player_id", "game_id"], "landed_at", "season")
+
+
+def stored_player_games(spark: SparkSession, path: str) -> DataFrame:
+    """Current player games of a table that batches have been merged into."""
+    return merged_rows(spark.read.parquet(path), ["season", "player_id", "game_id"], "landed_at")
 
 
 def _with_team(body: str) -> str:

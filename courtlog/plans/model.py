@@ -29,6 +29,7 @@ from courtlog.config import (
 )
 from courtlog.plans.team import FORM_METRICS, chronological_form, min_games_gate, newest_first_form
 from courtlog.sources.games import CURRENT_TEAM_GAMES_SQL, TEAM_GAME_COLUMNS
+from courtlog.storage import path_exists
 
 FEATURES = list(MODEL_FEATURES)
 THREE_FEATURES = ["pts_ma_5", "fg_pct_ma_5", "fg3_pct_ma_5"]
@@ -146,13 +147,6 @@ def r2_by_season(features: DataFrame) -> DataFrame:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     if not path_exists(spark, path):
         raise ModelNotFound(f"no saved points model at {path}; run the training job first")

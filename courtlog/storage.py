@@ -40,14 +40,10 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
-
-    Used before a job overwrites the partitions it has just read, and where a long
-    plan would otherwise be recomputed after a lost executor.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root)
 
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:

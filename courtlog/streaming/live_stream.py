@@ -58,9 +58,11 @@ def run_live_state(
     checkpoint_dir: str,
     lateness: str = "1 hour",
     trigger: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Stream polls into a table of the current state of every game seen."""
-    polls = read_landing(spark, landing_dir, SCOREBOARD_POLLS).withWatermark("polled_at", lateness)
+    polls = read_landing(spark, landing_dir, SCOREBOARD_POLLS, max_files)
+    polls = polls.withWatermark("polled_at", lateness)
     games = polls.select("poll_id", "polled_at", F.posexplode("games").alias("pos", "g"))
     best = games.groupBy(F.window("polled_at", "1 hour"), F.col("g.gameId").alias("game_id")).agg(
         F.min(_state_row()).alias("s")
@@ -79,13 +81,15 @@ def run_poll_dedup(
     checkpoint_dir: str,
     lateness: str = "1 hour",
     trigger: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Stream each poll once (repeated deliveries dropped) with its number of games.
 
     The de-duplication state of a poll is kept until the watermark passes its poll
     time plus ``lateness``; the parquet file sink is exactly-once.
     """
-    polls = read_landing(spark, landing_dir, SCOREBOARD_POLLS).withWatermark("polled_at", lateness)
+    polls = read_landing(spark, landing_dir, SCOREBOARD_POLLS, max_files)
+    polls = polls.withWatermark("polled_at", lateness)
     once = polls.dropDuplicatesWithinWatermark(["poll_id"]).select(
         "poll_id", "polled_at", F.size("games").cast("int").alias("n_games")
     )

@@ -1,30 +1,38 @@
 """Team game-log stream: keeps the current team-games table and the dashboard tables
 built on it (season comparison, daily summary, chronological rolling form) fresh.
 
-Each micro-batch is typed, merged into the current table (newest landing per team and
-game wins, so repeats and corrections are handled), and only the groups it touches are
-recomputed: the (team, season) pairs and (season, date) pairs of the batch rows and of
-the rows they replace. Replaying a batch after a failure gives the same tables.
+Each micro-batch is typed and merged into the current table (newest landing per team and
+game wins, so repeats and corrections are handled). Then only what it touches is recomputed:
+the team seasons and days of its games, also where those games were before, and the rolling
+means from the first changed day on. All tables only grow by the changed rows, and
+``read_output`` reads their current ones. Replaying a batch gives the same tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtlog.operators.merge import upsert, write_partitioned
+from courtlog.operators.merge import match, merged_rows, refresh_groups
 from courtlog.plans import ingest, team
-from courtlog.plans.model import path_exists
-from courtlog.sources.games import current_team_games, type_team_rows
+from courtlog.sources.games import type_team_rows
 from courtlog.sources.schemas import TEAM_GAME_LOG
-from courtlog.storage import cut_lineage
-from courtlog.streaming.common import only_in, read_landing, replace_groups, start
+from courtlog.streaming.common import read_landing, start
 
 OUTPUTS = ("season_agg", "daily", "rolling")
 
+GAME_KEYS = ["team_id", "season", "game_id"]
+
+# Keys of the stored dashboard tables.
+KEYS = {
+    "season_comparison": ["team_id", "season"],
+    "daily_parts": ["season", "game_date"],
+    "rolling_form": GAME_KEYS,
+}
+
 # Columns of the stored daily partial sums (per season and date).
 DAILY_PARTS = ["season", "game_date", "sum_pts", "n_pts", "sum_fg_pct", "n_fg_pct",
                "sum_fg3_pct", "n_fg3_pct"]
@@ -53,49 +61,55 @@ def daily_summary_view(parts: DataFrame) -> DataFrame:
     )
 
 
+def _in_seasons(seasons: Sequence[str | None]) -> Column:
+    named = F.col("season").isin([s for s in seasons if s is not None])
+    return named | F.col("season").isNull() if None in seasons else named
+
+
 def apply_batch(
     spark: SparkSession, batch_raw: DataFrame, out_dir: str, outputs: Sequence[str] = OUTPUTS
 ) -> None:
     """Merge one batch of landed rows and refresh the chosen dashboard tables."""
-    current_path = f"{out_dir}/current_team_games"
-    batch = type_team_rows(batch_raw).select(*ingest.TEAM_TABLE_COLUMNS)
-    if not outputs:
-        if path_exists(spark, current_path):
-            upsert(spark, current_path, batch, ["team_id", "game_id"], [("landed_at", True)], "season")
-        else:
-            write_partitioned(current_team_games(batch_raw).select(*ingest.TEAM_TABLE_COLUMNS),
-                              current_path, ["season"])
+    batch = type_team_rows(batch_raw).persist()
+    games_path = f"{out_dir}/current_team_games"
+    known = ingest.merge_team_games(spark, games_path, batch)
+    if outputs:
+        touched = known.select(*GAME_KEYS, "game_date").distinct().persist()
+        _refresh(ingest.stored_team_games(spark, games_path), touched, out_dir, outputs)
+        touched.unpersist()
+    batch.unpersist()
+
+
+def _refresh(current: DataFrame, touched: DataFrame, out_dir: str, outputs: Sequence[str]) -> None:
+    """Recompute what depends on the ``touched`` games, at their old and new places."""
+    # One value per season comes back: it limits the scan to those partitions.
+    seasons = [r[0] for r in touched.select("season").distinct().collect()]
+    if not seasons:
         return
-    touched = batch.select("team_id", "season", "game_date")
-    if path_exists(spark, current_path):
-        stored = spark.read.parquet(current_path)
-        replaced = stored.join(batch.select("team_id", "game_id"), ["team_id", "game_id"],
-                               "left_semi").select("team_id", "season", "game_date")
-        touched = touched.unionByName(replaced)
-        touched = cut_lineage(touched.distinct())
-        upsert(spark, current_path, batch, ["team_id", "game_id"],
-                      [("landed_at", True)], "season")
-    else:
-        touched = cut_lineage(touched.distinct())
-        write_partitioned(current_team_games(batch_raw).select(*ingest.TEAM_TABLE_COLUMNS),
-                          current_path, ["season"])
-    if touched.isEmpty():
-        return
-    current = spark.read.parquet(current_path)
-    pairs = touched.select("team_id", "season").distinct()
+    current = current.filter(_in_seasons(seasons))
+    series = touched.groupBy("team_id", "season").agg(F.min("game_date").alias("since"))
     if "season_agg" in outputs:
-        fresh = team.season_comparison(only_in(current, pairs, ["team_id", "season"]))
-        replace_groups(spark, f"{out_dir}/season_comparison", pairs, ["team_id", "season"],
-                       fresh, "season")
+        keys = KEYS["season_comparison"]
+        fresh = team.season_comparison(match(current, series, keys))
+        refresh_groups(f"{out_dir}/season_comparison", fresh, touched, keys, "season")
     if "rolling" in outputs:
-        fresh = team.rolling_form_chronological(only_in(current, pairs, ["team_id", "season"]))
-        replace_groups(spark, f"{out_dir}/rolling_form", pairs, ["team_id", "season"], fresh,
-                       "season")
+        # A trailing mean depends on earlier games only: rows before the first change stay.
+        form = team.rolling_form_chronological(match(current, series, ["team_id", "season"]))
+        fresh = match(form, series, ["team_id", "season"], "inner").filter("game_date >= since")
+        refresh_groups(f"{out_dir}/rolling_form", fresh.drop("since"), touched, GAME_KEYS, "season")
     if "daily" in outputs:
-        days = touched.select("season", "game_date").distinct()
-        fresh = _daily_parts(only_in(current, days, ["season", "game_date"]))
-        replace_groups(spark, f"{out_dir}/daily_parts", days, ["season", "game_date"], fresh,
-                       "season")
+        keys = KEYS["daily_parts"]
+        fresh = _daily_parts(match(current, touched.select(*keys).distinct(), keys))
+        refresh_groups(f"{out_dir}/daily_parts", fresh, touched, keys, "season")
+
+
+def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current rows of a table that the stream maintains (``current_team_games`` or a
+    dashboard table)."""
+    if name == "current_team_games":
+        return ingest.stored_team_games(spark, f"{out_dir}/{name}")
+    rows = merged_rows(spark.read.parquet(f"{out_dir}/{name}"), KEYS[name], "refreshed_at")
+    return rows.drop("refreshed_at")
 
 
 def run_team_stream(
@@ -111,7 +125,7 @@ def run_team_stream(
 
     Tables under ``out_dir``: ``current_team_games`` and, per ``outputs``,
     ``season_comparison``, ``daily_parts`` (see ``daily_summary_view``) and
-    ``rolling_form``.
+    ``rolling_form``. ``read_output`` reads them.
     """
     stream = read_landing(spark, landing_dir, TEAM_GAME_LOG, max_files)
     writer = stream.writeStream.foreachBatch(
