@@ -53,13 +53,18 @@ def player_stats_load(
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate landed feed lines; write good rows and quarantined lines; one row per line."""
-    records = read_table(spark, base_dir, "feed_records")
-    checked = feed.validate_feed(records)
+    """Validate landed feed lines; one row per line with its reason (null when good).
+
+    Below ``out_dir``, good rows are merged into the table ``team_games``; checked lines and
+    quarantined lines are kept as versions. A second run over the same lines changes nothing.
+    """
     out = out_dir or new_work_dir(spark, "feed")
-    good, bad = feed.quarantine_split(records)
-    good.write.mode("append").parquet(f"{out}/team_game_rows")
-    bad.write.mode("append").parquet(f"{out}/quarantine")
+    lines = next_version(spark, f"{out}/lines")
+    feed.validate_feed(read_table(spark, base_dir, "feed_records")).write.parquet(lines)
+    checked = spark.read.parquet(lines)
+    good, bad = feed.quarantine_split(checked)
+    ingest.merge_team_games(spark, f"{out}/team_games", good)
+    bad.write.parquet(next_version(spark, f"{out}/quarantine"))
     return checked.select(
         "record_id", "reason", "team_id", "game_id", F.col("pts").cast("int").alias("pts")
     )
@@ -166,7 +171,9 @@ def player_log_scan(
     spark: SparkSession, base_dir: str, player_id: int | None = None, season: str = CURRENT_SEASON
 ) -> DataFrame:
     """One player's games of a season; by default the player with most games in it."""
-    stats = load_player_stats(spark, base_dir)
+    stats = load_player_stats(
+        spark, base_dir, columns=["season", "game_date", "pts", "reb", "ast"]
+    )
     if player_id is None:
         chosen = _most_games(stats.filter(F.col("season") == season), "player_id", 1)
         player_id = chosen[0] if chosen else -1
@@ -179,11 +186,15 @@ def roster_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def player_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return player.player_leaderboard(load_player_stats(spark, base_dir))
+    return player.player_leaderboard(
+        load_player_stats(spark, base_dir, columns=["season", "pts", "reb", "ast", "fg_pct"])
+    )
 
 
 def player_scoring_trend(spark: SparkSession, base_dir: str, season: str | None = None) -> DataFrame:
-    return player.player_scoring_trend(load_player_stats(spark, base_dir), season)
+    return player.player_scoring_trend(
+        load_player_stats(spark, base_dir, columns=["season", "game_date", "pts"]), season
+    )
 
 
 def player_compare(
@@ -191,7 +202,8 @@ def player_compare(
     season: str | None = None,
 ) -> DataFrame:
     """Compare two players; by default the two names with the most games."""
-    stats = load_player_stats(spark, base_dir)
+    metrics = [column for _, column, _ in player.PLAYER_COMPARE_METRICS]
+    stats = load_player_stats(spark, base_dir, columns=["season", *metrics])
     if player1 is None or player2 is None:
         names = _most_games(stats, "player_name", 2) + ["", ""]
         player1, player2 = names[0], names[1]
@@ -199,7 +211,7 @@ def player_compare(
 
 
 def distinct_players(spark: SparkSession, base_dir: str) -> DataFrame:
-    return player.distinct_players(load_player_stats(spark, base_dir))
+    return player.distinct_players(load_player_stats(spark, base_dir, columns=["season"]))
 
 
 def distinct_players_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,7 +323,7 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zscore(spark: SparkSession, base_dir: str) -> DataFrame:
     """Z-scores of the five features with moments of the training rows only."""
-    feats = model.with_split(model.model_features(load_team_games(spark, base_dir))).cache()
+    feats = model.with_split(model.model_features(load_team_games(spark, base_dir)))
     moments = model.fit_moments(feats.filter(~F.col("is_test")))
     scored = model.zscores(feats, moments)
     return scored.select("team_id", "game_id", "is_test", *[f"z_{c}" for c in model.FEATURES])
@@ -363,10 +375,13 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Recompute and write every dashboard table; one row per table written.
 
-    Each run writes all tables below a new version folder of ``out_dir``.
+    Each run writes all tables below a new version folder of ``out_dir``. The points model is
+    trained by the first run and kept beside the versions.
     """
-    out = next_version(spark, out_dir or new_work_dir(spark, "dashboard"))
-    return dashboard.refresh_tables(spark, base_dir, out, season)
+    root = out_dir or new_work_dir(spark, "dashboard")
+    return dashboard.refresh_tables(
+        spark, base_dir, next_version(spark, root), f"{root}/points_model", season
+    )
 
 
 def cached_call(

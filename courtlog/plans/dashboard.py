@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.plans import cache, ingest, live, player, team
+from courtlog.config import CURRENT_SEASON
+from courtlog.plans import cache, ingest, live, model, player, team
 from courtlog.sources.games import load_player_stats
 from courtlog.sources.schemas import CACHE_ACCESS
 from courtlog.sources.tables import read_table
@@ -21,10 +22,13 @@ from courtlog.storage import path_exists
 
 
 def refresh_tables(
-    spark: SparkSession, base_dir: str, out_dir: str, season: str | None = None
+    spark: SparkSession, base_dir: str, out_dir: str, model_path: str,
+    season: str | None = None,
 ) -> DataFrame:
     """Write every dashboard table for one season (or all) below a new ``out_dir``.
 
+    Predictions are for ``season`` or, without one, the current season.
+
     Returns one row per table written: name, row count and path.
     """
     games_path = f"{out_dir}/current_team_games"
@@ -49,6 +53,10 @@ def refresh_tables(
         "rolling_form": team.rolling_form(games),
         "player_leaderboard": player.player_leaderboard(stats),
         "distinct_players": player.distinct_players(stats),
+        "player_means": player.player_means(stats),
+        "next_game_prediction": model.next_game_prediction(
+            spark, games, model_path, season or CURRENT_SEASON
+        ),
         "live_games": live.live_game_all_teams(polls),
     }
     written = []

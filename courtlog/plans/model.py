@@ -155,30 +155,25 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 def train_and_save(features: DataFrame, path: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on training rows, save, and return the model with a one-row report."""
-    split = with_split(features)
+    split = with_split(features).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
     model = fit_forest(train)
     model.write().overwrite().save(path)
     scored = model.transform(test)
-    report = scored.agg(
-        r2_of(scored, "target", "prediction").alias("r2"),
-    ).select(
-        "r2",
-        train.agg(F.count(F.lit(1))).scalar().alias("n_train"),
-        test.agg(F.count(F.lit(1))).scalar().alias("n_test"),
+    r2, n_test = scored.agg(r2_of(scored, "target", "prediction"), F.count(F.lit(1))).first()
+    report = [(r2, train.count(), n_test)]
+    split.unpersist()
+    return model, features.sparkSession.createDataFrame(
+        report, "r2 double, n_train bigint, n_test bigint"
     )
-    return model, report
 
 
 def latest_predictions(model: PipelineModel, features: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per ``by`` group: the prediction of the row last in newest-first frame order."""
-    scored = model.transform(features)
-    last = scored.groupBy(*by).agg(
-        F.max(F.struct("pos", "game_id", "prediction")).alias("l")
-    )
-    return last.select(*by, F.col("l.game_id").alias("game_id"),
-                       F.col("l.prediction").alias("predicted_pts"))
+    last = features.groupBy(*by).agg(F.max(F.struct("pos", "game_id", *FEATURES)).alias("l"))
+    scored = model.transform(last.select(*by, "l.*"))
+    return scored.select(*by, "game_id", F.col("prediction").alias("predicted_pts"))
 
 
 def delta_vs_mean(predictions: DataFrame, games: DataFrame) -> DataFrame:
@@ -195,16 +190,23 @@ def next_game_prediction(
     spark: SparkSession, games: DataFrame, model_path: str, season: str,
     min_games: int = MIN_GAMES,
 ) -> DataFrame:
-    """Gate, features, train when no model exists, predict per team, R² and delta."""
+    """Gate, features, train when no model exists, predict per team, R² and delta.
+
+    Without a model and without any row to train on there are no predictions.
+    """
     in_season = games.filter(F.col("season") == season)
     gated = in_season.join(min_games_gate(in_season, min_games).select("team_id", "season"),
                            ["team_id", "season"], "left_semi")
     features = model_features(gated)
     if path_exists(spark, model_path):
         model, r2 = load_model(spark, model_path), F.lit(None).cast("double")
+    elif features.filter(~test_flag()).isEmpty():
+        return spark.createDataFrame(
+            [], "team_id string, predicted_pts double, mean_pts double, delta double, r2 double"
+        )
     else:
         model, report = train_and_save(features, model_path)
-        r2 = report.select("r2").scalar()
+        r2 = F.lit(report.first().r2).cast("double")
     preds = latest_predictions(model, features, ["team_id", "season"])
     delta = delta_vs_mean(preds, gated)
     return delta.select("team_id", "predicted_pts", "mean_pts", "delta", r2.alias("r2"))

@@ -82,7 +82,12 @@ def player_compare(
     chosen = stats.filter(F.col("player_name").isin(player1, player2))
     if season is not None:
         chosen = chosen.filter(F.col("season") == season)
-    means = chosen.groupBy("player_name").agg(
+    return player_means(chosen)
+
+
+def player_means(stats: DataFrame) -> DataFrame:
+    """Six pooled means of every player name, as a long table: the rows of any comparison."""
+    means = stats.groupBy("player_name").agg(
         *[_mean(c, d).alias(c) for _, c, d in PLAYER_COMPARE_METRICS]
     )
     return to_long(means, ["player_name"], [(lab, F.col(c)) for lab, c, _ in PLAYER_COMPARE_METRICS])

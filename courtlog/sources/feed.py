@@ -93,11 +93,15 @@ def validate_feed(lines: DataFrame, body: str = "body") -> DataFrame:
     return d.drop(*helper)
 
 
-def quarantine_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows typed as team game rows, bad lines with reason and source_file)."""
-    checked = validate_feed(records)
+def quarantine_split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good rows typed as team game rows, bad lines with reason and source_file).
+
+    ``checked`` is the result of ``validate_feed``. The season of a good row is that of the
+    ``season=`` folder in its source file, its landing time the time it was received.
+    """
+    season = F.nullif(F.regexp_extract("source_file", "season=([^/]+)", 1), F.lit(""))
     good = checked.filter(F.col("reason").isNull()).select(
-        "record_id", "source_file", "received_at", *GOOD_COLUMNS
+        *GOOD_COLUMNS, season.alias("season"), F.col("received_at").alias("landed_at")
     )
     bad = checked.filter(F.col("reason").isNotNull()).select(
         "record_id", "source_file", "received_at", "reason", "body"

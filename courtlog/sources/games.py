@@ -115,13 +115,18 @@ def player_stats(current_rows: DataFrame, names: DataFrame) -> DataFrame:
     return current_rows.join(names, "player_id", "inner")
 
 
-def load_player_stats(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
-    """Dashboard columns of current player rows of rostered players."""
+def load_player_stats(
+    spark: SparkSession, base_dir: str, strict: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Dashboard columns of current player rows of rostered players.
+
+    ``columns`` limits the value columns carried (default: all).
+    """
     rows = current_player_rows(
-        read_table(spark, base_dir, "player_game_log"), strict, PLAYER_STATS_COLUMNS
+        read_table(spark, base_dir, "player_game_log"), strict, columns or PLAYER_STATS_COLUMNS
     )
-    names = roster_names(read_table(spark, base_dir, "roster"))
-    return player_stats(rows, names).select(*PLAYER_STATS_COLUMNS)
+    stats = player_stats(rows, roster_names(read_table(spark, base_dir, "roster")))
+    return stats.select(*[c for c in PLAYER_STATS_COLUMNS if c in stats.columns])
 
 
 # Current team games in DuckDB SQL over the landed ``team_game_log``: the base
