@@ -23,15 +23,14 @@ from courtlog.llm.batches import per_slice
 class SpanRules:
     """What counts as a run of sentences.
 
-    A run has at least ``sentences`` sentences and ``words`` words and starts at every
-    sentence. Sentences over ``long_sentence`` words are cut further, after words picked
-    by their letters, so that passages with few full stops are found too.
+    A run has at least ``words`` words and starts at every sentence. Of any ``gap`` words
+    in a row at least one ends a sentence: where none has a full stop, the one picked by
+    its letters does. Both ends of a run thus depend on few words around them, and every
+    passage of ``words + 2 * gap`` words holds a whole run, whatever text it is set in.
     """
 
-    sentences: int = 3
     words: int = 25
-    long_sentence: int = 16
-    cut_every: int = 5
+    gap: int = 10
 
 
 #: A run's hash: 96 of 128 bits, so that even a million million runs do not collide.
@@ -43,35 +42,46 @@ _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
 
 
-def sentences(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte of each word, length of each word, and first word of each sentence."""
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of the ``width`` values from each on; fewer at the end."""
+    values, reach = np.append(values, np.full(width - 1, np.iinfo(values.dtype).max)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
+def sentences(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and length of each word, first word of each sentence, and last sentence of the run from there.
+
+    The last sentence is too large a number where the text ends before the run does.
+    """
     data = np.frombuffer(raw.lower(), np.uint8)
     space = np.concatenate(([True], _SPACE[data], [True]))
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return starts, starts, starts
+        return starts, starts, starts, starts
     newlines = np.concatenate(([0], np.cumsum(data == 10)))
     stop = _STOP[data[ends - 1]]
     stop[:-1] |= newlines[starts[1:]] > newlines[ends[:-1]]
     stop[-1] = True
-    last = np.flatnonzero(stop)
-    size = np.diff(np.concatenate(([-1], last)))
     letters = np.add.reduceat(np.where(_SPACE[data], 0, data).astype(np.int64), starts)
-    stop |= np.repeat(size > rules.long_sentence, size) & ((letters * 2654435761 >> 7) % rules.cut_every == 0)
-    return starts, ends - starts, np.concatenate(([0], np.flatnonzero(stop)[:-1] + 1))
-
-
-def last_sentences(first: np.ndarray, n_words: int, rules: SpanRules) -> np.ndarray:
-    """Last sentence of the run that starts at each sentence; too large a number where the text ends before."""
-    after = np.append(first[1:], n_words)
-    return np.maximum(np.searchsorted(after, first + rules.words), np.arange(len(first)) + rules.sentences - 1)
+    pair = letters * 31 + np.append(letters[1:], 0)  # single words repeat too often to pick by
+    rank = np.where(stop, 0, (pair * 2654435761 >> 7) % (1 << 30) + 1)
+    end = smallest(rank << 32 | np.arange(len(rank)), rules.gap) & 0xFFFFFFFF
+    stop[end] = True
+    first = np.concatenate(([0], np.flatnonzero(stop)[:-1] + 1))
+    least = first + rules.words - 1
+    inside = least < len(starts)
+    last = np.full(len(first), len(first))
+    last[inside] = (np.cumsum(stop) - 1)[end[least[inside]]]
+    return starts, ends - starts, first, last
 
 
 def runs(raw: bytes, rules: SpanRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First sentence and hash of every run, and whether the text holds the run before."""
-    starts, lengths, first = sentences(raw, rules)
-    last = last_sentences(first, len(starts), rules) if len(first) else first
+    starts, lengths, first, last = sentences(raw, rules)
     head = np.flatnonzero(last < len(first))
     joined = b" ".join(raw.lower().split())
     word = np.concatenate(([0], np.cumsum(lengths + 1)))  # where each word starts once joined
@@ -116,10 +126,10 @@ def repeated_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
 def cut(text: str, repeats: list[int], rules: SpanRules) -> tuple[str, int]:
     """``text`` without the sentences of the runs that start at ``repeats``, and how many went."""
     raw = text.encode("utf-8", "replace")
-    starts, _, first = sentences(raw, rules)
+    starts, _, first, last = sentences(raw, rules)
     steps = np.zeros(len(first) + 1, np.int64)
     np.add.at(steps, repeats, 1)
-    np.add.at(steps, last_sentences(first, len(starts), rules)[repeats] + 1, -1)
+    np.add.at(steps, last[repeats] + 1, -1)
     gone = np.cumsum(steps)[:-1] > 0
     edges = np.append(starts[first], len(raw))
     edges[0] = 0

@@ -139,6 +139,21 @@ def test_repeated_passages_stay_once(spark, no_docs):
     assert spans.remove_repeats(no_docs).count() == 0
 
 
+def test_passages_of_51_words_are_found_inside_running_text(spark):
+    pick = random.Random(3)
+    prose = lambda n: [("".join(pick.choice("abcdefgh") for _ in range(6))) for _ in range(n)]
+    rows = []
+    for i in range(200):
+        passage = prose(51)
+        if i % 2:  # three sentences of 13 words and most of a fourth
+            passage[12::13] = [w + "." for w in passage[12::13]]
+        for k in (2 * i, 2 * i + 1):
+            rows.append((k, " ".join([*prose(20), "end.", *prose(i % 4), *passage, *prose(3 - i % 3), "end.", *prose(20)])))
+    got = {r.doc_id: r.text for r in spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[k] == text for k, text in rows if k % 2 == 0)
+    assert [k for k, text in rows if k % 2 and len(text.split()) - len(got[k].split()) < 25] == []
+
+
 def test_packing(docs, texts, scratch, no_docs):
     vocabulary = tokenizer_file(BYTE_BPE).decode()
     ids = [e.ids + [0] for e in Tokenizer.from_str(vocabulary).encode_batch([t or "" for t in texts.values()], add_special_tokens=False)]
