@@ -1,9 +1,9 @@
 """Line de-duplication over a whole corpus with DataFrame functions only.
 
-Line hashes are range-partitioned with the document as second key and sorted by position
-within it, so a line that fills a third of the corpus spreads over many tasks. Each task
-streams a line's first occurrence per document; small per-range counts then meet in one
-aggregate. What comes back is a sparse bitmap of dropped lines per document, not text.
+Line hashes are range-partitioned with the document as second key, so a line that fills a
+third of the corpus spreads over many tasks. Each task reduces its range to one row per
+line and document in a hash aggregate; small per-range counts then meet in a second one.
+What comes back is a sparse bitmap of dropped lines per document, not text.
 """
 
 from __future__ import annotations
@@ -49,11 +49,10 @@ def dropped_lines(
     64 lines to a 64-bit mask. Documents without an id neither count nor lose lines.
     """
     hashes = scratch.save(line_hashes(docs, min_chars))
-    ranged = hashes.repartitionByRange("h1", "h2", F.desc("doc_id"))
-    ordered = ranged.sortWithinPartitions("h1", "h2", F.desc("doc_id"), "line")
-    firsts = ordered.groupBy("h1", "h2", "doc_id").agg(F.min("line").alias("line"))
+    ranged = hashes.select("h1", "h2", "doc_id").repartitionByRange("h1", "h2", F.desc("doc_id"))
     shared = (
-        firsts.groupBy("h1", "h2")
+        ranged.distinct()
+        .groupBy("h1", "h2")
         .agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
         .select("h1", "h2", "keeper")
