@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.llm import language, lines, packing, pieces, quality, records, simhash, spans, urls, vectors
+from courtlog.llm import html_text, language, lines, packing, pieces, quality, records, simhash, spans, urls, vectors
 from courtlog.llm.deploy import to_executors
 from courtlog.llm.scratch import Scratch
 from courtlog.storage import table_path
@@ -113,3 +113,8 @@ def token_records(spark: SparkSession, base_dir: str, tokenizers: str | None = N
 def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of near-duplicates of every embedding under its label, and the group it is in."""
     return vectors.near_vectors(_table(spark, base_dir, "embeddings"), Scratch(spark, "vectors"))
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_pages(_table(spark, base_dir, "pages"))
