@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.config import CURRENT_SEASON, FOLLOWED_TEAM_ID, MIN_GAMES, SEASONS
-from courtlog.plans import cache, dashboard, ingest, live, model, player, team
+from courtlog.plans import audit, cache, dashboard, forecast, ingest, league, live, model, player, team
 from courtlog.sources import feed
 from courtlog.sources.games import (
     PLAYER_STATS_COLUMNS,
@@ -26,7 +26,7 @@ from courtlog.sources.games import (
     roster_names,
 )
 from courtlog.sources.tables import read_table
-from courtlog.storage import new_work_dir, next_version, read_current
+from courtlog.storage import lasting_dir, new_work_dir, next_version, read_current
 
 
 # ----------------------------------------------------------------------------- ingest
@@ -159,6 +159,21 @@ def scoring_trend_all_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return team.scoring_trend_all_seasons(load_team_games(spark, base_dir, columns=["game_date", "pts"]))
 
 
+def league_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wins, losses, winning share, margin and rank of every team in its league, by season."""
+    games = load_team_games(spark, base_dir, columns=["season", "wl", "pts"])
+    return league.league_standings(games, read_table(spark, base_dir, "teams"))
+
+
+def box_score_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team games whose totals disagree with the sum of their players' lines, or that one feed lacks."""
+    metrics = [column for _, column in team.TEAM_RADAR_METRICS]
+    log = read_table(spark, base_dir, "player_game_log")
+    return audit.box_score_audit(
+        load_team_games(spark, base_dir, columns=metrics), current_player_rows(log, columns=["team_id", *metrics])
+    )
+
+
 # ----------------------------------------------------------------------------- players
 
 def _most_games(stats: DataFrame, key: str, n: int) -> list:
@@ -202,14 +217,26 @@ def player_compare(
     season: str | None = None,
 ) -> DataFrame:
     """Compare two players; by default the two names with the most games."""
-    metrics = [column for _, column, _ in player.PLAYER_COMPARE_METRICS]
-    stats = load_player_stats(spark, base_dir, columns=["season", *metrics])
     if player1 is None or player2 is None:
-        names = _most_games(stats, "player_name", 2) + ["", ""]
+        names = _most_games(load_player_stats(spark, base_dir, columns=[]), "player_name", 2) + ["", ""]
         player1, player2 = names[0], names[1]
+    metrics = [column for _, column, _ in player.PLAYER_COMPARE_METRICS]
+    stats = load_player_stats(spark, base_dir, columns=["season", *metrics], names=[player1, player2])
     return player.player_compare(stats, player1, player2, season)
 
 
+def player_radar(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every player's radar means by season and over all seasons; return them.
+
+    Any two players can then be compared from the stored table. Each run writes a new version
+    below ``out_dir``; the newest complete one counts.
+    """
+    metrics = [column for _, column, _ in player.PLAYER_COMPARE_METRICS]
+    out = next_version(spark, out_dir or new_work_dir(spark, "player_radar"))
+    player.player_radar(load_player_stats(spark, base_dir, columns=["season", *metrics])).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def distinct_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return player.distinct_players(load_player_stats(spark, base_dir, columns=["season"]))
 
@@ -359,13 +386,36 @@ def next_game_prediction(
     spark: SparkSession, base_dir: str, season: str = CURRENT_SEASON,
     model_path: str | None = None,
 ) -> DataFrame:
-    """The prediction job: trains and saves a model only when none exists at the path."""
-    path = model_path or new_work_dir(spark, "points_model")
+    """The prediction job: trains and saves a season's model only when there is none yet.
+
+    Without ``model_path``, the models of the tables in ``base_dir`` are kept in the shared
+    checkpoint folder, one per season, where the next run finds them.
+    """
+    path = model_path or f"{lasting_dir(spark, 'points_models', base_dir)}/{season}"
     return model.next_game_prediction(spark, load_team_games(spark, base_dir), path, season)
 
 
 def next_game_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.next_game_forecast(load_team_games(spark, base_dir))
+    columns = ["season", "game_date", *team.FORM_METRICS]
+    return forecast.next_game_forecast(load_team_games(spark, base_dir, columns=columns))
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every season's games from earlier seasons; return the forecasts.
+
+    Below ``out_dir``, a new version of ``forecasts`` and of ``errors``, the mean absolute error
+    of the model and of the five-game mean per season, is written.
+    """
+    out = out_dir or new_work_dir(spark, "backtest")
+    columns = ["season", "game_date", *team.FORM_METRICS]
+    examples = next_version(spark, f"{out}/examples")
+    forecast.backtest_examples(load_team_games(spark, base_dir, columns=columns)).write.parquet(examples)
+    tested = forecast.forecast_backtest(spark.read.parquet(examples))
+    forecasts = next_version(spark, f"{out}/forecasts")
+    tested.write.parquet(forecasts)
+    stored = spark.read.parquet(forecasts)
+    forecast.forecast_errors(stored).write.parquet(next_version(spark, f"{out}/errors"))
+    return stored
 
 
 # ----------------------------------------------------------------------------- dashboard
@@ -375,13 +425,12 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Recompute and write every dashboard table; one row per table written.
 
-    Each run writes all tables below a new version folder of ``out_dir``. The points model is
-    trained by the first run and kept beside the versions.
+    Each run writes all tables below a new version folder of ``out_dir``. The points model of a
+    season is trained by the first run that predicts it and kept beside the versions.
     """
     root = out_dir or new_work_dir(spark, "dashboard")
-    return dashboard.refresh_tables(
-        spark, base_dir, next_version(spark, root), f"{root}/points_model", season
-    )
+    model_path = f"{root}/points_models/{season or CURRENT_SEASON}"
+    return dashboard.refresh_tables(spark, base_dir, next_version(spark, root), model_path, season)
 
 
 def cached_call(

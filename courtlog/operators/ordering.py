@@ -59,6 +59,22 @@ def ordered_position(
     )
 
 
+def shared_rank(df: DataFrame, by: Sequence[str], value: str, name: str = "rank") -> DataFrame:
+    """Add ``name``: 1 plus the number of rows in the ``by`` group with a greater ``value``.
+
+    Equal to ``rank()`` by ``value`` descending with nulls last, but only the counts of each
+    distinct value are ordered, never a group's rows. Null group keys form groups too.
+    """
+    keys = [*by, value]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    greater = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], (1 + F.coalesce(F.sum("_n").over(greater), F.lit(0))).alias(name)
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return df.join(ranks, same).drop(*[f"_key_{k}" for k in keys])
+
+
 def top_k_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, name: str = "rank"
 ) -> DataFrame:

@@ -23,7 +23,7 @@ def rolling_means(
     by: Sequence[str],
     chunk: Column,
     within: Sequence[Column],
-    windows: dict[str, tuple[str, int]],
+    windows: dict[str, tuple[str, int] | tuple[str, int, int]],
     block_rows: int = WINDOW_BLOCK_ROWS,
     pos: str = "pos",
 ) -> DataFrame:
@@ -32,12 +32,14 @@ def rolling_means(
     ``out`` is the mean of ``source`` over the row and the n-1 rows before it in the
     group order (``chunk``, then ``within``; see ``ordered_position``). It is null when
     fewer than n-1 rows precede the row or any of the n values is null. The position
-    column ``pos`` is kept.
+    column ``pos`` is kept. An entry ``out: (source, n, k)`` leaves out the row itself and the
+    k-1 before it, so with k = 1 it holds what was known before the row.
     """
     if block_rows < 1:
         raise ValueError("block_rows must be at least 1")
     by = list(by)
-    longest = max(n for _, n in windows.values())
+    spans = {out: (src, n, *(skip or [0])) for out, (src, n, *skip) in windows.items()}
+    longest = max(n + skip for _, n, skip in spans.values())
     d = ordered_position(df, by, chunk, within, pos)
     p = F.col(pos)
     own = F.floor((p - 1) / block_rows)
@@ -45,8 +47,8 @@ def rolling_means(
     d = d.withColumn("_own", own).withColumn("_blk", F.explode(F.sequence(own, last)))
     frame = Window.partitionBy(*by, "_blk").orderBy(pos)
     cols = {}
-    for out, (src, n) in windows.items():
-        w = frame.rowsBetween(-(n - 1), 0)
+    for out, (src, n, skip) in spans.items():
+        w = frame.rowsBetween(-(n - 1 + skip), -skip)
         x = F.col(src).cast("double")
         cols[out] = F.when(F.count(x).over(w) == n, F.avg(x).over(w))
     return d.withColumns(cols).filter(F.col("_blk") == F.col("_own")).drop("_blk", "_own")

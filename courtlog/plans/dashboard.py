@@ -27,7 +27,8 @@ def refresh_tables(
 ) -> DataFrame:
     """Write every dashboard table for one season (or all) below a new ``out_dir``.
 
-    Predictions are for ``season`` or, without one, the current season.
+    Predictions are for ``season`` or, without one, the current season. The player radar holds
+    every season choice, so that any two players can be compared without another refresh.
 
     Returns one row per table written: name, row count and path.
     """
@@ -36,7 +37,7 @@ def refresh_tables(
     stats_path = f"{out_dir}/player_stats"
     ingest.write_player_stats(load_player_stats(spark, base_dir), stats_path)
     games = spark.read.parquet(games_path)
-    stats = spark.read.parquet(stats_path)
+    every = stats = spark.read.parquet(stats_path)
     if season is not None:
         games = games.filter(F.col("season") == season)
         stats = stats.filter(F.col("season") == season)
@@ -54,6 +55,7 @@ def refresh_tables(
         "player_leaderboard": player.player_leaderboard(stats),
         "distinct_players": player.distinct_players(stats),
         "player_means": player.player_means(stats),
+        "player_radar": player.player_radar(every),
         "next_game_prediction": model.next_game_prediction(
             spark, games, model_path, season or CURRENT_SEASON
         ),

@@ -27,7 +27,7 @@ from courtlog.config import (
     TEST_SHARE,
     WINDOW_BLOCK_ROWS,
 )
-from courtlog.plans.team import FORM_METRICS, chronological_form, min_games_gate, newest_first_form
+from courtlog.plans.team import FORM_METRICS, min_games_gate, newest_first_form
 from courtlog.sources.games import CURRENT_TEAM_GAMES_SQL, TEAM_GAME_COLUMNS
 from courtlog.storage import path_exists
 
@@ -212,28 +212,6 @@ def next_game_prediction(
     return delta.select("team_id", "predicted_pts", "mean_pts", "delta", r2.alias("r2"))
 
 
-def next_game_forecast(games: DataFrame, block_rows: int = WINDOW_BLOCK_ROWS) -> DataFrame:
-    """Forecast each team season's next game from its latest complete five-game form.
-
-    Training label: the points of the next game in time order. The join on
-    (team, season, position + 1) is an equi-join, so a long series spreads over tasks.
-    """
-    form = chronological_form(games, FORM_METRICS, 5, block_rows=block_rows)
-    complete = form.na.drop("any", subset=FEATURES)
-    nxt = form.select("team_id", "season", (F.col("pos") - 1).alias("pos"),
-                      F.col("pts").alias("next_pts"))
-    labelled = complete.join(nxt, ["team_id", "season", "pos"], "inner").filter(
-        F.col("next_pts").isNotNull()
-    )
-    model = fit_forest(labelled, label="next_pts")
-    last = form.groupBy("team_id", "season").agg(F.max("pos").alias("pos"))
-    latest = complete.join(last, ["team_id", "season", "pos"], "left_semi")
-    return model.transform(latest).select(
-        "team_id", "season", F.col("game_id").alias("last_game_id"),
-        F.col("prediction").alias("predicted_pts"),
-    )
-
-
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results over the landed tables.
 

@@ -23,6 +23,9 @@ PLAYER_COMPARE_METRICS = [
     ("FG%", "fg_pct", 3), ("Steals", "stl", 1), ("Blocks", "blk", 1),
 ]
 
+# The season choice that pools all seasons.
+ALL_SEASONS = "All Seasons"
+
 # Chunk key for ranking by a 1-decimal mean descending with nulls last.
 _NULLS_LAST_CHUNK = 2**62
 
@@ -93,6 +96,18 @@ def player_means(stats: DataFrame) -> DataFrame:
     return to_long(means, ["player_name"], [(lab, F.col(c)) for lab, c, _ in PLAYER_COMPARE_METRICS])
 
 
+def player_radar(stats: DataFrame) -> DataFrame:
+    """Six means of every player name in each of its seasons and over all of them, as a long table.
+
+    Grouping sets give both in one pass: the season :data:`ALL_SEASONS` pools a name's games.
+    """
+    means = stats.groupingSets(
+        [["season", "player_name"], ["player_name"]], "season", "player_name"
+    ).agg(F.grouping("season").alias("pooled"), *[_mean(c, d).alias(c) for _, c, d in PLAYER_COMPARE_METRICS])
+    means = means.withColumn("season", F.when(F.col("pooled") == 1, F.lit(ALL_SEASONS)).otherwise(F.col("season")))
+    return to_long(means, ["season", "player_name"], [(lab, F.col(c)) for lab, c, _ in PLAYER_COMPARE_METRICS])
+
+
 def distinct_players(stats: DataFrame) -> DataFrame:
     """Distinct (season, player name) pairs having games."""
     return stats.select("season", "player_name").distinct()
@@ -192,6 +207,20 @@ UNION ALL SELECT player_name, 'Steals', s FROM means
 UNION ALL SELECT player_name, 'Blocks', b FROM means
 """)
 
+PLAYER_RADAR_SQL = _with(f"""
+, means AS (
+  SELECT CASE WHEN grouping(season) = 1 THEN 'All Seasons' ELSE season END AS season, player_name,
+         {_r('avg(pts)', 1)} AS p, {_r('avg(reb)', 1)} AS r, {_r('avg(ast)', 1)} AS a,
+         {_r('avg(fg_pct)', 3)} AS f, {_r('avg(stl)', 1)} AS s, {_r('avg(blk)', 1)} AS b
+  FROM player_stats GROUP BY GROUPING SETS ((season, player_name), (player_name)))
+SELECT season, player_name, 'Points' AS metric, p AS value FROM means
+UNION ALL SELECT season, player_name, 'Rebounds', r FROM means
+UNION ALL SELECT season, player_name, 'Assists', a FROM means
+UNION ALL SELECT season, player_name, 'FG%', f FROM means
+UNION ALL SELECT season, player_name, 'Steals', s FROM means
+UNION ALL SELECT season, player_name, 'Blocks', b FROM means
+""")
+
 DISTINCT_PLAYERS_SQL = _with("""
 SELECT DISTINCT season, player_name FROM player_stats
 """)

@@ -116,16 +116,21 @@ def player_stats(current_rows: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def load_player_stats(
-    spark: SparkSession, base_dir: str, strict: bool = False, columns: Sequence[str] | None = None
+    spark: SparkSession, base_dir: str, strict: bool = False, columns: Sequence[str] | None = None,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Dashboard columns of current player rows of rostered players.
 
-    ``columns`` limits the value columns carried (default: all).
+    ``columns`` limits the value columns carried and ``names`` the players (default: all). The
+    log is cut to these players before the newest landing of each game is picked.
     """
-    rows = current_player_rows(
-        read_table(spark, base_dir, "player_game_log"), strict, columns or PLAYER_STATS_COLUMNS
-    )
-    stats = player_stats(rows, roster_names(read_table(spark, base_dir, "roster")))
+    roster = roster_names(read_table(spark, base_dir, "roster"))
+    log = read_table(spark, base_dir, "player_game_log")
+    if names is not None:
+        roster = roster.filter(F.col("player_name").isin(*names))
+        log = log.join(roster, "player_id", "left_semi")
+    rows = current_player_rows(log, strict, PLAYER_STATS_COLUMNS if columns is None else columns)
+    stats = player_stats(rows, roster)
     return stats.select(*[c for c in PLAYER_STATS_COLUMNS if c in stats.columns])
 
 

@@ -7,6 +7,7 @@ session without one gets a fresh private folder, so tests and laptops work too.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -35,6 +36,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/courtlog/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder that every run over the tables in ``base_dir`` shares for ``name``."""
+    root = checkpoint_root(spark).rstrip("/")
+    return f"{root}/courtlog/{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a landed table ``name`` in ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from courtlog import jobs
-from courtlog.plans import cache, ingest, live, model, player, team
+from courtlog.plans import audit, cache, ingest, league, live, model, player, team
 from courtlog.sources import feed
 from tests.compare import diff, duckdb_over, spark_rows, sql_rows
 
@@ -21,6 +21,9 @@ CASES = {
     "radar_range": (jobs.radar_range, team.RADAR_RANGE_SQL),
     "shooting_heatmap": (jobs.shooting_heatmap, team.SHOOTING_HEATMAP_SQL),
     "min_games_gate": (jobs.min_games_gate, team.MIN_GAMES_GATE_SQL),
+    "league_standings": (jobs.league_standings, league.LEAGUE_STANDINGS_SQL),
+    "box_score_audit": (jobs.box_score_audit, audit.BOX_SCORE_AUDIT_SQL),
+    "player_radar": (jobs.player_radar, player.PLAYER_RADAR_SQL),
     "date_parse": (jobs.date_parse, team.DATE_PARSE_SQL),
     "composite_key": (jobs.composite_key, team.COMPOSITE_KEY_SQL),
     "recent_games": (jobs.recent_games, team.RECENT_GAMES_SQL),
