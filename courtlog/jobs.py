@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.config import CURRENT_SEASON, FOLLOWED_TEAM_ID, MIN_GAMES, SEASONS
-from courtlog.plans import audit, cache, dashboard, forecast, ingest, league, live, model, player, team
+from courtlog.plans import (
+    audit, cache, dashboard, forecast, ingest, league, live, model, player, sketches, team,
+)
 from courtlog.sources import feed
 from courtlog.sources.games import (
     PLAYER_STATS_COLUMNS,
@@ -245,6 +247,16 @@ def distinct_players_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return player.distinct_players_approx(read_table(spark, base_dir, "player_game_log"))
 
 
+def active_players(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Different players in the feed over the last 1, 7 and 30 days, for every landing day.
+
+    One summary per landing day is kept in ``store_dir``; days that it has are not read again.
+    """
+    store = f"{store_dir or new_work_dir(spark, 'player_days')}/player_days"
+    days = sketches.add_player_days(spark, store, read_table(spark, base_dir, "player_game_log"))
+    return sketches.active_players(days)
+
+
 def fetch_manifest(
     spark: SparkSession, base_dir: str, seasons: Sequence[str] = SEASONS
 ) -> DataFrame:
@@ -322,6 +334,16 @@ def call_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return cache.call_latency(read_table(spark, base_dir, "cache_access"))
 
 
+def latency_percentiles(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Median, 95th and 99th percentile of source-call times per cached function and day.
+
+    One summary per function and hour is kept in ``store_dir``; hours that it has are not read again.
+    """
+    store = f"{store_dir or new_work_dir(spark, 'latency_hours')}/latency_hours"
+    hours = sketches.add_latency_hours(spark, store, read_table(spark, base_dir, "cache_access"))
+    return sketches.latency_percentiles(hours)
+
+
 def snapshot_write_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return cache.snapshot_write_load(read_table(spark, base_dir, "cache_snapshot"))
 
