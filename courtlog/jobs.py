@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from courtlog.config import CURRENT_SEASON, FOLLOWED_TEAM_ID, MIN_GAMES, SEASONS
 from courtlog.plans import (
-    audit, cache, dashboard, forecast, ingest, league, live, model, player, sketches, team,
+    audit, cache, dashboard, forecast, ingest, league, live, model, pages, player,
+    sketches, team,
 )
 from courtlog.sources import feed
 from courtlog.sources.games import (
@@ -285,6 +286,24 @@ def live_game_all_teams(
     return live.live_game_all_teams(read_table(spark, base_dir, "scoreboard_polls"), as_of)
 
 
+def live_game_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score of every live game at the end of each of its periods."""
+    return live.live_game_periods(read_table(spark, base_dir, "scoreboard_polls"))
+
+
+def final_score_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Games that ended on the scoreboard, checked against the landed team log."""
+    games = load_team_games(spark, base_dir, columns=["pts"])
+    return audit.final_score_check(read_table(spark, base_dir, "scoreboard_polls"), games)
+
+
+# ----------------------------------------------------------------------------- pages
+
+def page_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of crawled pages per host and language, week by week."""
+    return pages.page_language_mix(read_table(spark, base_dir, "page_crawls"))
+
+
 # ----------------------------------------------------------------------------- cache
 
 def latest_unexpired(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -334,6 +353,12 @@ def call_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return cache.call_latency(read_table(spark, base_dir, "cache_access"))
 
 
+def stale_cache_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cached team-games answers that newer landings had outdated when they were served."""
+    landed = read_table(spark, base_dir, "team_game_log")
+    return cache.stale_cache_hits(read_table(spark, base_dir, "cache_access"), landed)
+
+
 def latency_percentiles(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Median, 95th and 99th percentile of source-call times per cached function and day.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtlog.config import STATS_TTL_SECONDS
 from courtlog.functions.keys import team_games_key
+from courtlog.operators.asof import newest_before
 from courtlog.operators.latest import latest_per_key
 from courtlog.operators.ordering import newest_first_chunk, ordered_position
 from courtlog.storage import next_version, read_current
@@ -198,6 +199,34 @@ def snapshot_write_load(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stale_cache_hits(access: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per key of the team-games function: hits, those of unknown age, stale ones and the oldest age.
+
+    A hit serves what the latest miss of its key before it computed. It is stale if a row of the
+    key's team and season landed in between (``landed``: raw team rows). Keys that name no team
+    do not count; keys without a season mean all of them.
+    """
+    quoted = F.regexp_extract_all("key", F.lit("'([^']*)'"), 1)
+    calls = access.filter(F.col("fn") == "get_team_games").distinct().select(
+        "key", "hit", F.col("ts").alias("at"), F.get(quoted, F.lit(0)).alias("team_id"),
+        F.coalesce(F.get(quoted, F.lit(1)), F.lit("")).alias("season"), (F.size(quoted) < 2).alias("every"),
+    ).filter(F.col("team_id").isNotNull())
+    served = newest_before(calls.filter("hit"), calls.filter("not hit"), ["key"], "at", "computed_at")
+    scopes = F.array(
+        F.struct(F.col("season").alias("scope"), F.lit(False).alias("every")),
+        F.struct(F.lit("").alias("scope"), F.lit(True).alias("every")),
+    )
+    landings = landed.select("team_id", F.col("landed_at").alias("at"), F.inline(scopes)).withColumnRenamed("scope", "season")
+    dated = newest_before(served, landings, ["team_id", "season", "every"], "at", "landed_at", inclusive=True)
+    age = (F.unix_micros("at") - F.unix_micros("computed_at")) / 1e6
+    return dated.groupBy("key").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("computed_at").isNull()).alias("unknown_hits"),
+        F.count_if(F.col("landed_at") > F.col("computed_at")).alias("stale_hits"),
+        F.max(age).alias("max_age_seconds"),
+    )
+
+
 def cache_stats(access: DataFrame, snapshots: DataFrame, as_of: Time) -> DataFrame:
     """One-row cache panel at ``as_of``: counters of the access log and live keys."""
     seen = access.filter(F.col("ts") <= as_of).distinct()
@@ -260,6 +289,24 @@ SELECT fn, count(*) AS calls, avg(seconds) AS avg_seconds, max(seconds) AS max_s
 FROM (SELECT DISTINCT * FROM cache_access) WHERE NOT hit GROUP BY fn
 """
 
+STALE_CACHE_HITS_SQL = """
+WITH calls AS (
+  SELECT DISTINCT *, regexp_extract_all(key, '''([^'']*)''', 1) AS q
+  FROM cache_access WHERE fn = 'get_team_games'),
+hits AS (
+  SELECT key, hit, seconds, ts, q,
+         (SELECT max(m.ts) FROM calls m WHERE m.key = h.key AND NOT m.hit AND m.ts < h.ts) AS computed_at
+  FROM calls h WHERE hit AND len(q) > 0),
+aged AS (
+  SELECT *, EXISTS (SELECT 1 FROM team_game_log l WHERE l.team_id = q[1] AND (len(q) < 2 OR l.season = q[2])
+                    AND l.landed_at > computed_at AND l.landed_at <= ts) AS stale
+  FROM hits)
+SELECT key, count(*) AS hits, count(*) FILTER (WHERE computed_at IS NULL) AS unknown_hits,
+       count(*) FILTER (WHERE stale) AS stale_hits,
+       max(epoch_us(ts) - epoch_us(computed_at)) / 1e6 AS max_age_seconds
+FROM aged GROUP BY key
+"""
+
 CACHE_STATS_SQL = """
 WITH t AS (SELECT max(ts) AS as_of FROM cache_access),
 once AS (SELECT DISTINCT a.* FROM cache_access a, t WHERE a.ts <= t.as_of),

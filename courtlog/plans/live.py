@@ -87,6 +87,26 @@ def live_game_all_teams(polls: DataFrame, as_of: datetime | Column | None = None
     )
 
 
+def last_showings(polls: DataFrame, by: list[Column], where: Column) -> DataFrame:
+    """Per ``by`` group of shown games, the one of the last poll that shows one.
+
+    Last is the greatest ``polled_at``, ties by smallest ``poll_id``, then first position. A grouped
+    ``min`` finds it, so games in very many polls shrink before the shuffle.
+    """
+    order = F.struct((-F.unix_micros("polled_at")).alias("o"), "poll_id", "pos", "polled_at", "g")
+    return _games(polls, None).filter(where).groupBy(*by).agg(F.min(order).alias("last"))
+
+
+def live_game_periods(polls: DataFrame) -> DataFrame:
+    """Per game and period shown, the score at its last showing: the period's final score, or so far."""
+    game, period = F.col("g.gameId"), F.col("g.period")
+    last = last_showings(polls, [game.alias("game_id"), period.alias("period")], game.isNotNull() & (period >= 1))
+    return last.select(
+        "game_id", "period", F.concat(F.lit("Q"), "period").alias("label"), "last.polled_at",
+        F.col("last.g.homeTeam.score").alias("home_score"), F.col("last.g.awayTeam.score").alias("away_score"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results over the landed tables, default parameters
 # (the followed club; all polls).
@@ -131,3 +151,12 @@ SELECT team_id, poll_id, g.gameId AS game_id, g.homeTeam.score AS home_score,
        coalesce(g.gameClock, '') AS game_clock, coalesce(g.gameStatus, 'Unknown') AS game_status
 FROM ranked WHERE rn = 1
 """
+
+LIVE_GAME_PERIODS_SQL = "WITH " + _EXPLODED + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY g.gameId, g.period ORDER BY polled_at DESC, poll_id, pos) AS rn
+  FROM g WHERE g.gameId IS NOT NULL AND g.period >= 1)
+SELECT g.gameId AS game_id, g.period AS period, 'Q' || g.period AS label, polled_at,
+       g.homeTeam.score AS home_score, g.awayTeam.score AS away_score
+FROM ranked WHERE rn = 1
+"""

@@ -122,6 +122,17 @@ FEED_RECORDS = T.StructType(
     ]
 )
 
+PAGE_CRAWLS = T.StructType(
+    [
+        T.StructField("crawl_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("html", T.StringType()),
+    ]
+)
+
 BY_NAME = {
     "team_game_log": TEAM_GAME_LOG,
     "player_game_log": PLAYER_GAME_LOG,
@@ -131,4 +142,5 @@ BY_NAME = {
     "cache_access": CACHE_ACCESS,
     "cache_snapshot": CACHE_SNAPSHOT,
     "feed_records": FEED_RECORDS,
+    "page_crawls": PAGE_CRAWLS,
 }

@@ -45,6 +45,9 @@ CASES = {
     "scoreboard_games": (jobs.scoreboard_games, live.SCOREBOARD_GAMES_SQL),
     "live_game_status": (jobs.live_game_status, live.LIVE_GAME_STATUS_SQL),
     "live_game_all_teams": (jobs.live_game_all_teams, live.LIVE_GAME_ALL_TEAMS_SQL),
+    "live_game_periods": (jobs.live_game_periods, live.LIVE_GAME_PERIODS_SQL),
+    "final_score_check": (jobs.final_score_check, audit.FINAL_SCORE_CHECK_SQL),
+    "stale_cache_hits": (jobs.stale_cache_hits, cache.STALE_CACHE_HITS_SQL),
     "latest_unexpired": (jobs.latest_unexpired, cache.LATEST_UNEXPIRED_SQL),
     "snapshot_expire_sweep": (jobs.snapshot_expire_sweep, cache.SNAPSHOT_EXPIRE_SWEEP_SQL),
     "hit_rate": (jobs.hit_rate, cache.HIT_RATE_SQL),
