@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlog.operators.merge import merged_rows, upsert, write_new_table
+from courtlog.operators.merge import compact, live_path, merged_rows, upsert, write_new_table
 from courtlog.sources.games import (
     PLAYER_STATS_COLUMNS,
     TEAM_GAME_COLUMNS,
@@ -48,7 +48,12 @@ def merge_team_games(spark: SparkSession, path: str, typed: DataFrame) -> DataFr
 
 def stored_team_games(spark: SparkSession, path: str) -> DataFrame:
     """Current team games of a table that batches have been merged into."""
-    return merged_rows(spark.read.parquet(path), ["season", "team_id", "game_id"], "landed_at")
+    return merged_rows(spark.read.parquet(live_path(spark, path)), ["season", "team_id", "game_id"], "landed_at")
+
+
+def compact_team_games(spark: SparkSession, path: str) -> None:
+    """Rewrite the team-games table to few files without outdated rows; see ``merge.compact``."""
+    compact(spark, path, stored_team_games(spark, path), "season")
 
 
 def upsert_player_games(
@@ -61,7 +66,7 @@ def upsert_player_games(
 
 def stored_player_games(spark: SparkSession, path: str) -> DataFrame:
     """Current player games of a table that batches have been merged into."""
-    return merged_rows(spark.read.parquet(path), ["season", "player_id", "game_id"], "landed_at")
+    return merged_rows(spark.read.parquet(live_path(spark, path)), ["season", "player_id", "game_id"], "landed_at")
 
 
 def _with_team(body: str) -> str:

@@ -77,10 +77,16 @@ def next_version(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/version-{last + 1:08d}"
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of the table kept at ``path``; none if there is none.
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version below ``path``; none if there is none.
 
     A version whose write failed is passed over, so a killed job never loses the table.
     """
     complete = [own for _, own, done in _versions(spark, path) if done]
-    return spark.read.parquet(complete[-1]) if complete else None
+    return complete[-1] if complete else None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table kept at ``path``; none if there is none."""
+    version = current_version(spark, path)
+    return spark.read.parquet(version) if version else None

@@ -3,8 +3,8 @@
 Event time is ``polled_at``; polls may arrive up to the allowed lateness after newer
 ones. Game state is a windowed ``min`` over (newest poll, smallest poll id, first
 position) per game, so state per key is one row and is dropped once the watermark
-passes its window; the sink merges the changed games into a table keyed by game with
-the same ordering, so a late poll never replaces a newer state and a replayed batch
+passes its window; the sink appends the changed games, and readers take each game's newest
+state by the same ordering, so a late poll never replaces a newer state and a replayed batch
 changes nothing.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtlog.operators.latest import latest_per_key
+from courtlog.operators.merge import live_path
 from courtlog.sources.schemas import SCOREBOARD_POLLS
-from courtlog.storage import next_version, read_current
+from courtlog.storage import next_version
 from courtlog.streaming.common import read_landing, start
 
 STATE_COLUMNS = ["game_id", "polled_at", "poll_id", "pos", "home_score", "away_score", "period",
@@ -38,17 +39,23 @@ def _state_row() -> Column:
     )
 
 
-def merge_states(spark: SparkSession, path: str, changed: DataFrame) -> None:
-    """Keep, per game, the newest of the stored and the changed states.
+def add_states(spark: SparkSession, path: str, changed: DataFrame) -> None:
+    """Append the newest of the changed states of each game; ``live_states`` reads the table.
 
-    The result becomes the next version of the table; ``storage.read_current`` reads it. A
-    batch that is killed while writing leaves the version before it in force.
+    A batch writes the games it changed, not the table, and a repeated batch changes nothing.
     """
-    rows, stored = changed.select(*STATE_COLUMNS), read_current(spark, path)
-    if stored is not None:
-        rows = stored.select(*STATE_COLUMNS).unionByName(rows)
-    merged = latest_per_key(rows, ["game_id"], _NEWEST_STATE)
-    merged.write.parquet(next_version(spark, path))
+    rows = latest_per_key(changed.select(*STATE_COLUMNS), ["game_id"], _NEWEST_STATE)
+    rows.write.mode("append").parquet(live_path(spark, path))
+
+
+def live_states(spark: SparkSession, path: str) -> DataFrame:
+    """The newest state of every game in the table at ``path``."""
+    return latest_per_key(spark.read.parquet(live_path(spark, path)), ["game_id"], _NEWEST_STATE)
+
+
+def compact_states(spark: SparkSession, path: str) -> None:
+    """Rewrite the table of states with one row per game, between two batches."""
+    live_states(spark, path).write.parquet(next_version(spark, f"{path}-compact"))
 
 
 def run_live_state(
@@ -59,8 +66,9 @@ def run_live_state(
     lateness: str = "1 hour",
     trigger: str | None = None,
     max_files: int | None = None,
+    compact_every: int = 200,
 ) -> StreamingQuery:
-    """Stream polls into a table of the current state of every game seen."""
+    """Stream polls into a table of the current state of every game seen; see ``live_states``."""
     polls = read_landing(spark, landing_dir, SCOREBOARD_POLLS, max_files)
     polls = polls.withWatermark("polled_at", lateness)
     games = polls.select("poll_id", "polled_at", F.posexplode("games").alias("pos", "g"))
@@ -68,10 +76,13 @@ def run_live_state(
         F.min(_state_row()).alias("s")
     )
     changed = best.select("game_id", "s.*").drop("o")
-    writer = changed.writeStream.outputMode("update").foreachBatch(
-        lambda df, _batch_id: merge_states(spark, out_path, df)
-    )
-    return start(writer, checkpoint_dir, trigger)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        add_states(spark, out_path, batch)
+        if (batch_id + 1) % compact_every == 0:
+            compact_states(spark, out_path)
+
+    return start(changed.writeStream.outputMode("update").foreachBatch(run), checkpoint_dir, trigger)
 
 
 def run_poll_dedup(

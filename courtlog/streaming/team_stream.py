@@ -4,7 +4,7 @@ built on it (season comparison, daily summary, chronological rolling form) fresh
 Each micro-batch is typed and merged into the current table (newest landing per team and
 game wins, so repeats and corrections are handled). Then only what it touches is recomputed:
 the team seasons and days of its games, also where those games were before, and the rolling
-means from the first changed day on. All tables only grow by the changed rows, and
+means of a changed game and the four after it. All tables only grow by the changed rows, and
 ``read_output`` reads their current ones. Replaying a batch gives the same tables.
 """
 
@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtlog.operators.merge import match, merged_rows, refresh_groups
+from courtlog.config import MODEL_WINDOW
+from courtlog.operators.merge import compact, live_path, match, merged_rows, refresh_groups
 from courtlog.plans import ingest, team
 from courtlog.sources.games import type_team_rows
 from courtlog.sources.schemas import TEAM_GAME_LOG
+from courtlog.storage import path_exists
 from courtlog.streaming.common import read_landing, start
 
 OUTPUTS = ("season_agg", "daily", "rolling")
@@ -87,20 +89,48 @@ def _refresh(current: DataFrame, touched: DataFrame, out_dir: str, outputs: Sequ
     if not seasons:
         return
     current = current.filter(_in_seasons(seasons))
-    series = touched.groupBy("team_id", "season").agg(F.min("game_date").alias("since"))
+    series = touched.select("team_id", "season").distinct()
+    scope = _in_seasons(seasons)
     if "season_agg" in outputs:
         keys = KEYS["season_comparison"]
         fresh = team.season_comparison(match(current, series, keys))
-        refresh_groups(f"{out_dir}/season_comparison", fresh, touched, keys, "season")
+        refresh_groups(f"{out_dir}/season_comparison", fresh, touched, keys, "season", scope)
     if "rolling" in outputs:
-        # A trailing mean depends on earlier games only: rows before the first change stay.
-        form = team.rolling_form_chronological(match(current, series, ["team_id", "season"]))
-        fresh = match(form, series, ["team_id", "season"], "inner").filter("game_date >= since")
-        refresh_groups(f"{out_dir}/rolling_form", fresh.drop("since"), touched, GAME_KEYS, "season")
+        forms = team.chronological_form(match(current, series, ["team_id", "season"])).persist()
+        fresh = _changed_forms(forms, touched).select(*GAME_KEYS, "game_date", *[f"{m}_ma_5" for m in team.FORM_METRICS])
+        refresh_groups(f"{out_dir}/rolling_form", fresh, touched, GAME_KEYS, "season", scope)
+        forms.unpersist()
     if "daily" in outputs:
         keys = KEYS["daily_parts"]
         fresh = _daily_parts(match(current, touched.select(*keys).distinct(), keys))
-        refresh_groups(f"{out_dir}/daily_parts", fresh, touched, keys, "season")
+        refresh_groups(f"{out_dir}/daily_parts", fresh, touched, keys, "season", scope)
+
+
+def _changed_forms(forms: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of ``forms`` whose trailing mean may have changed.
+
+    A game changes its own row and the four after it. One that has left its place (it moved to
+    another day or season) changes all rows of the series from there on.
+    """
+    by = ["team_id", "season"]
+    dated = touched.filter(F.col("game_date").isNotNull())
+    places = match(forms.select(*GAME_KEYS, "game_date", "pos"), dated, [*GAME_KEYS, "game_date"])
+    reached = places.select(*by, F.explode(F.sequence("pos", F.col("pos") + MODEL_WINDOW - 1)).alias("pos"))
+    left = match(dated, forms.select(*GAME_KEYS, "game_date"), [*GAME_KEYS, "game_date"], "left_anti")
+    since = left.groupBy(*by).agg(F.min("game_date").alias("since"))
+    later = match(forms, since, by, "inner").filter("game_date >= since").select(*by, "pos")
+    return match(forms, reached.union(later).distinct(), [*by, "pos"])
+
+
+def compact_outputs(spark: SparkSession, out_dir: str) -> None:
+    """Rewrite every table of the stream to few files without outdated rows, between two batches."""
+    if path_exists(spark, f"{out_dir}/current_team_games"):
+        ingest.compact_team_games(spark, f"{out_dir}/current_team_games")
+    for name, keys in KEYS.items():
+        path = f"{out_dir}/{name}"
+        if path_exists(spark, path):
+            rows = merged_rows(spark.read.parquet(live_path(spark, path)), keys, "refreshed_at")
+            compact(spark, path, rows, "season")
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -108,7 +138,8 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     dashboard table)."""
     if name == "current_team_games":
         return ingest.stored_team_games(spark, f"{out_dir}/{name}")
-    rows = merged_rows(spark.read.parquet(f"{out_dir}/{name}"), KEYS[name], "refreshed_at")
+    path = live_path(spark, f"{out_dir}/{name}")
+    rows = merged_rows(spark.read.parquet(path), KEYS[name], "refreshed_at")
     return rows.drop("refreshed_at")
 
 
@@ -120,18 +151,23 @@ def run_team_stream(
     outputs: Sequence[str] = OUTPUTS,
     trigger: str | None = None,
     max_files: int | None = None,
+    compact_every: int = 200,
 ) -> StreamingQuery:
     """Start the team game-log stream over parquet files landing in ``landing_dir``.
 
     Tables under ``out_dir``: ``current_team_games`` and, per ``outputs``,
     ``season_comparison``, ``daily_parts`` (see ``daily_summary_view``) and
-    ``rolling_form``. ``read_output`` reads them.
+    ``rolling_form``. ``read_output`` reads them. After every ``compact_every`` batches the
+    tables are rewritten without outdated rows, so their number of files stays bounded.
     """
     stream = read_landing(spark, landing_dir, TEAM_GAME_LOG, max_files)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, _batch_id: apply_batch(spark, df, out_dir, outputs)
-    )
-    return start(writer, checkpoint_dir, trigger)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, batch, out_dir, outputs)
+        if (batch_id + 1) % compact_every == 0:
+            compact_outputs(spark, out_dir)
+
+    return start(stream.writeStream.foreachBatch(run), checkpoint_dir, trigger)
 
 
 # ---------------------------------------------------------------------------------------

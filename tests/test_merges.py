@@ -6,6 +6,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from courtlog.operators import merge
+from courtlog.operators.merge import live_path
 from courtlog.plans import ingest, team
 from courtlog.sources.games import current_team_games
 from courtlog.sources.schemas import TEAM_GAME_LOG
@@ -59,6 +61,42 @@ def test_stream_tables_follow_games_that_move(spark, replay):
         same(days, team.game_summary(games))
 
 
+def test_one_changed_game_rewrites_five_means(spark):
+    out = new_work_dir(spark, "five")
+    team_stream.apply_batch(spark, landing(spark, [(f"g{i:02}", f"Jan {i + 1}, 2024", "2023-24", 100 + i, 0) for i in range(20)]), out)
+    before = spark.read.parquet(f"{out}/rolling_form").filter("present").count()
+    team_stream.apply_batch(spark, landing(spark, [("g07", "Jan 8, 2024", "2023-24", 50, 1)]), out)
+    assert spark.read.parquet(f"{out}/rolling_form").filter("present").count() == before + 5
+
+
+def test_compact_tables_take_part_in_merges(spark):
+    out, landed = new_work_dir(spark, "compact"), []
+    for batch in BATCHES:
+        landed += batch
+        team_stream.apply_batch(spark, landing(spark, batch), out)
+        team_stream.compact_outputs(spark, out)
+        games = current_team_games(landing(spark, landed))
+        same(team_stream.read_output(spark, out, "current_team_games"), games)
+        same(team_stream.read_output(spark, out, "rolling_form"), team.rolling_form_chronological(games))
+    stored = spark.read.parquet(live_path(spark, f"{out}/current_team_games"))
+    assert stored.count() == games.count() and len(stored.inputFiles()) <= 3
+
+
+def test_refreshed_rows_win_on_a_machine_whose_clock_is_behind(spark, monkeypatch):
+    out = new_work_dir(spark, "clock")
+    team_stream.apply_batch(spark, landing(spark, BATCHES[0]), out, ["season_agg"])
+
+    class Behind(datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return datetime(2020, 1, 1, tzinfo=tz)
+
+    monkeypatch.setattr(merge, "datetime", Behind)
+    team_stream.apply_batch(spark, landing(spark, BATCHES[1]), out, ["season_agg"])
+    games = current_team_games(landing(spark, BATCHES[0] + BATCHES[1]))
+    same(team_stream.read_output(spark, out, "season_comparison"), team.season_comparison(games))
+
+
 def test_a_repeated_batch_adds_no_rows(spark):
     path = new_work_dir(spark, "repeat")
     ingest.write_team_games(landing(spark, BATCHES[0]), path)

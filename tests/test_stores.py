@@ -10,8 +10,8 @@ from courtlog import jobs
 from courtlog.plans import cache, player
 from courtlog.sources import feed
 from courtlog.sources.games import load_team_games
-from courtlog.storage import new_work_dir, next_version, read_current
-from courtlog.streaming.live_stream import STATE_COLUMNS, merge_states
+from courtlog.storage import new_work_dir, read_current
+from courtlog.streaming.live_stream import STATE_COLUMNS, add_states, compact_states, live_states
 
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -69,12 +69,17 @@ def test_a_failed_write_keeps_the_live_states(spark):
     state = spark.range(2).select(
         *[F.col("id").cast("string").alias(c) if c == "game_id" else F.lit(1).alias(c) for c in STATE_COLUMNS]
     ).withColumn("polled_at", F.lit(T0))
-    merge_states(spark, path, state)
-    broken = next_version(spark, path)
-    spark.range(1).write.parquet(f"{broken}/_temporary/0")  # what a killed write leaves behind
-    assert read_current(spark, path).count() == 2
-    merge_states(spark, path, state)
-    assert read_current(spark, path).count() == 2
+    add_states(spark, path, state)
+    spark.range(1).write.parquet(f"{path}/_temporary/0/_temporary/attempt_1")  # what a killed write leaves behind
+    assert live_states(spark, path).count() == 2
+    newer = state.filter("game_id = '1'").withColumn("polled_at", F.lit(T0 + timedelta(seconds=30)))
+    for changed in (newer, newer, state):
+        add_states(spark, path, changed)
+    want = sorted(newer.union(state.filter("game_id = '0'")).collect())
+    assert sorted(live_states(spark, path).select(*STATE_COLUMNS).collect()) == want
+    compact_states(spark, path)
+    add_states(spark, path, state)
+    assert sorted(live_states(spark, path).select(*STATE_COLUMNS).collect()) == want
 
 
 def test_leaderboard_takes_large_points(spark):
