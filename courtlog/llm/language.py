@@ -29,8 +29,9 @@ BUCKETS = 1 << 15
 #: Neighbouring trigrams share bytes, so each counts as this much evidence.
 WEIGHT = 1 / 3
 
-_NOT_TEXT = re.compile(r"(?is)<(script|style|nav|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-_DECLARED = re.compile(r"""(?is)<html\b[^>]*?\slang\s*=\s*["']?\s*([a-z]{2,3})\b""")
+_TAG = re.compile(r"(?s)<!--.*?(?:-->|\Z)|</?([A-Za-z]*)[^<>]*>?")
+_ENDS = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "nav", "noscript")}
+_DECLARED = re.compile(r"""(?is)<html\b[^<>]*?\slang\s*=\s*["']?\s*([a-z]{2,3})\b""")
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -43,8 +44,20 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def page_text(html: str) -> str:
-    """The text of a page without markup, scripts, styles and navigation."""
-    return unescape(_NOT_TEXT.sub(" ", html))
+    """The text of a page without markup, scripts, styles and navigation.
+
+    Takes time in proportion to the page, also where elements are never closed.
+    """
+    ends, parts, at = dict(_ENDS), [], 0
+    while tag := _TAG.search(html, at):
+        parts.append(html[at : tag.start()])
+        at, name = tag.end(), (tag[1] or "").lower()
+        if name in ends and html[tag.start() + 1] != "/":
+            if end := ends[name].search(html, at):
+                at = end.end()
+            else:
+                del ends[name]  # none of the following ones ends either
+    return unescape(" ".join([*parts, html[at:]]))
 
 
 def text_model(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
@@ -144,10 +157,10 @@ def identify(
     hosts = hosts.join(domains, F.col("host.domain") == F.col("domain")).select(
         F.col("host.host").alias("host"), _smoothed(F.col("by_host"), F.col("of_domain"), strength).alias("prior")
     )
-    joined = saved.join(hosts, "host")
+    joined = saved.join(scratch.save(hosts), "host")  # stored, so that Spark splits a very large host
     for key in ("declared", "suffix"):  # how often pages of a language carry this value
         share = F.zip_with(F.col(f"by_{key}"), sizes, lambda a, b: (a + 0.1) / (b + 1.0))
-        joined = joined.join(_counts(saved, key, n).select(key, share.alias(f"of_{key}")), key)
+        joined = joined.join(scratch.save(_counts(saved, key, n).select(key, share.alias(f"of_{key}"))), key)
     log = lambda name: F.transform(name, lambda x: F.log(x))
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
     given = F.when(F.col("declared") != "", log("of_declared")).otherwise(F.transform("of_declared", lambda _: F.lit(0.0)))

@@ -1,14 +1,16 @@
 """Line de-duplication over a whole corpus with DataFrame functions only.
 
 Line hashes are range-partitioned with the document as second key, so a line that fills a
-third of the corpus spreads over many tasks. Each task reduces its range to one row per
-line and document in a hash aggregate; small per-range counts then meet in a second one.
-What comes back is a sparse bitmap of dropped lines per document, not text.
+third of the corpus spreads over many tasks. Each task sorts its range by hash, document and
+position and streams out the first occurrence in each document; the counts of these per range
+are small and meet in a second step. Lines found in many documents are stored before the hashes
+are joined to them, so that Spark splits the tasks of a very common one. What comes back is a
+sparse bitmap of dropped lines per document, not text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlog.llm.scratch import Scratch
@@ -49,15 +51,17 @@ def dropped_lines(
     64 lines to a 64-bit mask. Documents without an id neither count nor lose lines.
     """
     hashes = scratch.save(line_hashes(docs, min_chars))
-    ranged = hashes.select("h1", "h2", "doc_id").repartitionByRange("h1", "h2", F.desc("doc_id"))
+    ranged = hashes.repartitionByRange("h1", "h2", "doc_id")
+    place = F.row_number().over(Window.partitionBy("h1", "h2", "doc_id").orderBy("line"))
     shared = (
-        ranged.distinct()
+        ranged.withColumn("place", place)
+        .where("place = 1")
         .groupBy("h1", "h2")
         .agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
         .select("h1", "h2", "keeper")
     )
-    losing = hashes.join(shared, ["h1", "h2"]).where("doc_id <> keeper").select("doc_id", "line")
+    losing = hashes.join(scratch.save(shared), ["h1", "h2"]).where("doc_id <> keeper").select("doc_id", "line")
     bit = F.expr("shiftleft(1L, line % 64)")
     masks = (
         losing.repartition("doc_id")
@@ -82,10 +86,8 @@ def n_dropped(dropped: Column) -> Column:
 
 def drop_lines(docs: DataFrame, scratch: Scratch, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``; the other columns stay."""
-    found = dropped_lines(docs, scratch, min_chars, min_docs).withColumnsRenamed(
-        {"doc_id": "__id", "dropped": "__dropped"}
-    )
-    joined = docs.join(found, docs["doc_id"] == found["__id"], "left")
-    kept = F.array_join(without_lines(split_lines(docs["text"]), F.col("__dropped")), "\n")
-    text = F.when(F.col("__dropped").isNull(), docs["text"]).otherwise(kept)
+    found = dropped_lines(docs, scratch, min_chars, min_docs)
+    joined = docs.join(found, docs["doc_id"] == found["doc_id"], "left")
+    kept = F.array_join(without_lines(split_lines(docs["text"]), found["dropped"]), "\n")
+    text = F.when(found["dropped"].isNull(), docs["text"]).otherwise(kept)
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

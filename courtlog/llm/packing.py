@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from courtlog.llm import byte_bpe
 from courtlog.llm.batches import per_slice
-from courtlog.llm.scratch import Scratch
+from courtlog.llm.scratch import Scratch, free_name
 
 #: Pieces of one length that are numbered together in one task, about.
 NUMBERED_TOGETHER = 4096
@@ -118,24 +118,27 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = 2048, keys: tuple[
     """``pieces`` with ``sequence_id`` and ``offset``; sequences have no gaps and do not overlap.
 
     ``pieces`` needs ``length``, from 1 to ``capacity``, and ``keys`` that tell its rows
-    apart. All its columns stay. It is written once, so keep it narrow.
+    apart. All its columns stay, but for any named as the two new ones. It is written and
+    shuffled once.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    block, n, first, row = (free_name(pieces, name) for name in ("block", "n", "first", "row"))
     saved = scratch.save(pieces)
     n_blocks = saved.count() // NUMBERED_TOGETHER + 1
-    blocks = saved.withColumn("__block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks)))
-    sizes = scratch.save(blocks.groupBy("length", "__block").agg(F.count(F.lit(1)).alias("__n")))
+    blocks = saved.withColumn(block, F.pmod(F.xxhash64(*keys), F.lit(n_blocks)))
+    sizes = scratch.save(blocks.groupBy("length", block).agg(F.count(F.lit(1)).alias(n)))
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in sizes.groupBy("length").agg(F.sum("__n")).collect():
+    for length, many in sizes.groupBy("length").agg(F.sum(n)).collect():
         if length is None or not 1 <= length <= capacity:
             raise ValueError(f"a piece has length {length}; it must be between 1 and {capacity}")
-        counts[length] = n
+        counts[length] = many
     plan = plan_sequences(counts)
-    order = Window.partitionBy("length").orderBy("__block")
-    before = F.sum("__n").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    firsts = sizes.select("length", "__block", F.coalesce(before, F.lit(0)).alias("__first"))
-    within = F.row_number().over(Window.partitionBy("length", "__block").orderBy(*keys)) - 1
-    numbered = blocks.withColumn("__row", within).join(firsts, ["length", "__block"])
-    numbered = numbered.select(*pieces.columns, (F.col("__first") + F.col("__row")).alias("__number"))
+    order = Window.partitionBy("length").orderBy(block)
+    before = F.sum(n).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    firsts = sizes.select("length", block, F.coalesce(before, F.lit(0)).alias(first))
+    within = F.row_number().over(Window.partitionBy("length", block).orderBy(*keys)) - 1
+    numbered = blocks.withColumn(row, within).join(firsts, ["length", block])
+    numbered = numbered.select(*pieces.columns, (F.col(first) + F.col(row)).alias(row))
 
     names = [*pieces.columns, "sequence_id", "offset"]
 
@@ -148,3 +151,13 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = 2048, keys: tuple[
 
     added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     return numbered.mapInArrow(per_slice(place), StructType([*pieces.schema.fields, *added]))
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """``sequence_id, length, ids``: the sequences that pieces with ``ids`` were packed into.
+
+    A sequence's pieces, at most as many as it has tokens, meet in order of their offsets.
+    """
+    held = F.array_sort(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
+    joined = F.unhex(F.array_join(F.transform(held, lambda piece: piece["ids"]), ""))
+    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))

@@ -62,7 +62,9 @@ class PieceCodec:
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._is_byte = np.array([library.is_byte(i) for i in ids])
         self._special = np.array([library.is_control(i) or library.is_unknown(i) for i in ids]) | self._is_byte
-        for probe in ("  Ab▁cé ﬁＡ\n\t1 234  ", " x　́y", ""):
+        self._spaces = max((len(p) for p in plain if not p.strip(SPACE)), default=1)
+        long = " " * (3 * self._spaces)
+        for probe in ("  Ab▁cé ﬁＡ\n\t1 234  ", " x　́y", "", f"{long}a {long} b{long}"):
             ids = self.encode(probe)
             if ids.tolist() != library.encode(probe) or self.decode(ids) != library.decode(ids.tolist()):
                 raise ValueError("only BPE models with identity normalisation and a leading space are supported")
@@ -191,6 +193,9 @@ class PieceCodec:
         head = alone.copy()
         head[1:] |= alone[:-1] | space[1:] & ~space[:-1]
         head[[0, *text_ends[text_ends < len(raw)]]] = True
+        if b" " * (self._spaces + 1) in raw:  # spaces merge from the left, up to the longest piece of them
+            place = np.arange(len(raw))
+            head |= space & ((place - np.maximum.accumulate(np.where(head, place, 0))) % self._spaces == 0)
         heads = np.append(np.flatnonzero(head), len(raw))
         words = pa.StringArray.from_buffers(len(heads) - 1, pa.py_buffer(heads.astype(np.int32)), pa.py_buffer(raw))
         coded = words.dictionary_encode()

@@ -23,7 +23,7 @@ SYMBOLS = b"#*$%&|<>"
 _DROP_SYMBOLS = bytes(SYMBOLS)
 _SPACE = b" \t\n\r\x0b\x0c"
 
-#: Phrases of page furniture. A short line with one of them is boilerplate.
+#: Phrases of page furniture. A line of few words with one of them is boilerplate.
 BOILERPLATE = re.compile(
     rb"all rights reserved|cookie policy|privacy policy|terms of (?:use|service)"
     rb"|(?:enable|requires) javascript|lorem ipsum|powered by",
@@ -52,9 +52,8 @@ def line_fault(line: bytes, rules: LineRules) -> str | None:
     shouts = line.count(b"!!")
     symbols = len(line) - len(line.translate(None, _DROP_SYMBOLS))
     if not (separators or shouts or symbols):
-        if len(line) > 20 * rules.max_boilerplate_words or not BOILERPLATE.search(line):
-            return None
-        return "boilerplate" if len(line.split()) <= rules.max_boilerplate_words else None
+        few = len(line.split(None, rules.max_boilerplate_words)) <= rules.max_boilerplate_words
+        return "boilerplate" if few and BOILERPLATE.search(line) else None
     words = line.split()
     letters = sum(map(len, words))
     if separators >= rules.min_menu_items and len(words) - separators <= rules.menu_words_per_item * (separators + 1):

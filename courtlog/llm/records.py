@@ -12,6 +12,7 @@ speculative tasks do no harm.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -53,6 +54,11 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
+def _opened(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder, also one named as Spark names those in S3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 2) -> DataFrame:
     """Encode ``docs(doc_id, text)`` and write the ids below ``folder`` in ascending ``doc_id`` order.
 
@@ -67,7 +73,7 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 2
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         shard = task.partitionId()
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _opened(folder)
         width = "<u2" if byte_bpe.encoder(vocabulary).n_vocab <= 1 << 16 and end_id < 1 << 16 else "<u4"
         name = f"{shard:08d}-{task.taskAttemptId()}.tokens"
         store.create_dir(path, recursive=True)
@@ -114,7 +120,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     names = index.columns
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _opened(folder)
         opened, name, width = None, None, 0
         for batch in slices(batches):
             ids = []

@@ -15,6 +15,14 @@ from courtlog.storage import new_work_dir
 ROWS_PER_FILE = 100_000
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores at its end if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Scratch:
     """A folder of this run's own tables below the shared checkpoint folder."""
 

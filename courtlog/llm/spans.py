@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from courtlog.llm.batches import per_slice
+from courtlog.llm.scratch import Scratch, free_name
 
 
 @dataclass(frozen=True)
@@ -111,15 +112,16 @@ def sentence_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
     return numbered.mapInArrow(per_slice(run), f"doc_id {kind}, head int, again boolean, h1 long, h2 int")
 
 
-def repeated_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
+def repeated_runs(docs: DataFrame, scratch: Scratch, rules: SpanRules = SpanRules()) -> DataFrame:
     """``doc_id, repeats``: per document the first sentences of runs that stand earlier too.
 
     The first run of its kind is that in the smallest ``doc_id``, and there the one nearest
-    the start. Documents without such runs have no row.
+    the start. Documents without such runs have no row. Runs found twice or more are stored
+    before the others are joined to them, so that Spark splits the tasks of a very common one.
     """
     found = sentence_runs(docs, rules)  # cheaper to compute twice than to store
     first = found.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    later = found.join(first.where("n > 1"), ["h1", "h2"]).where("again or doc_id <> first_id")
+    later = found.join(scratch.save(first.where("n > 1")), ["h1", "h2"]).where("again or doc_id <> first_id")
     return later.groupBy("doc_id").agg(F.collect_list("head").alias("repeats"))
 
 
@@ -138,16 +140,18 @@ def cut(text: str, repeats: list[int], rules: SpanRules) -> tuple[str, int]:
     return clean.rstrip() if gone[-1] else clean, int(gone.sum())
 
 
-def remove_repeats(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
+def remove_repeats(docs: DataFrame, scratch: Scratch, rules: SpanRules = SpanRules()) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text``.
 
-    Adds ``n_removed_sentences``; all other columns stay, also a text that has nothing to
+    Adds ``n_removed_sentences``, in place of a column of that name; all others stay, also a text that has nothing to
     remove. A document that repeats an earlier one as a whole is left with an empty text.
     Rows without an id or a text are kept unchanged. Rows that share a ``doc_id`` must
     hold the same text; they count as one document.
     """
-    found = repeated_runs(docs, rules).withColumnRenamed("doc_id", "__id")
-    joined = docs.join(found, docs["doc_id"] == found["__id"], "left").select(*[docs[c] for c in docs.columns], "repeats")
+    docs = docs.drop("n_removed_sentences")
+    found = repeated_runs(docs, scratch, rules)
+    repeats = found["repeats"].alias(free_name(docs, "repeats"))
+    joined = docs.join(found, docs["doc_id"] == found["doc_id"], "left").select(*[docs[c] for c in docs.columns], repeats)
     texts, names = docs.columns.index("text"), [*docs.columns, "n_removed_sentences"]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -121,7 +121,7 @@ def test_components_of_chains_stars_and_nothing(spark, scratch):
     assert connected_components(spark.createDataFrame([], "a long, b long"), scratch).count() == 0
 
 
-def test_repeated_passages_stay_once(spark, no_docs):
+def test_repeated_passages_stay_once(spark, scratch, no_docs):
     pick = random.Random(2)
     word = lambda: "".join(pick.choice("abcdefgh") for _ in range(6))
     prose = lambda n: " ".join(word() + ("." if k % 7 == 6 else "") for k in range(n))
@@ -131,15 +131,15 @@ def test_repeated_passages_stay_once(spark, no_docs):
         middle = {0: passage, 1: flat}.get(i % 3, prose(60))
         rows.append((i, f"{prose(30)}. {middle}. {prose(30)}."))
     rows += [(20, None), (21, ""), (None, rows[0][1])]
-    got = {r.doc_id: r.text for r in spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r.text for r in spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()}
     core = lambda text: " ".join(text.split()[15:-15])
     assert [i for i in range(12) if core(passage) in got[i]] == [0]
     assert [i for i in range(12) if core(flat) in got[i]] == [1]
     assert all(got[i] == text for i, text in rows if i in (2, 5, 8, 11, 20, 21, None))
-    assert spans.remove_repeats(no_docs).count() == 0
+    assert spans.remove_repeats(no_docs, scratch).count() == 0
 
 
-def test_passages_of_51_words_are_found_inside_running_text(spark):
+def test_passages_of_51_words_are_found_inside_running_text(spark, scratch):
     pick = random.Random(3)
     prose = lambda n: [("".join(pick.choice("abcdefgh") for _ in range(6))) for _ in range(n)]
     rows = []
@@ -149,7 +149,7 @@ def test_passages_of_51_words_are_found_inside_running_text(spark):
             passage[12::13] = [w + "." for w in passage[12::13]]
         for k in (2 * i, 2 * i + 1):
             rows.append((k, " ".join([*prose(20), "end.", *prose(i % 4), *passage, *prose(3 - i % 3), "end.", *prose(20)])))
-    got = {r.doc_id: r.text for r in spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r.text for r in spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()}
     assert all(got[k] == text for k, text in rows if k % 2 == 0)
     assert [k for k, text in rows if k % 2 and len(text.split()) - len(got[k].split()) < 25] == []
 
