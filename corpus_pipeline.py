@@ -35,16 +35,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and documents that have nothing else."""
-    cut = spans.remove_repeats(docs)
+    cut = spans.remove_repeats(docs, Scratch(spark, "passages"))
     emptied = (F.col("n_removed_sentences") > 0) & (F.col("text") == "")
     return quality.with_lengths(cut.where(~emptied).select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of at most 2048."""
+    """Place every document's tokens in sequences of at most 2048.
+
+    Each piece keeps its token ids; ``packing.sequences`` puts them together for training.
+    """
     cut = packing.token_pieces(docs, tokenizer_file(BYTE_BPE).decode())
-    narrow = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(narrow, Scratch(spark, "packing"))
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")), Scratch(spark, "packing"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
