@@ -486,14 +486,12 @@ def cached_call(
 ) -> DataFrame:
     """Serve the team-games request through the cache: once cold, then again warm.
 
-    The store and access log start as copies of the landed ones (below ``store_dir``).
-    ``as_of`` defaults to the newest access time. Returns the cells served by both
-    calls; the second is served from the snapshot the first one stored.
+    What is computed is stored below ``store_dir``, as is the log of both calls. ``as_of``
+    defaults to the newest access time. Returns the cells served by both calls; the second
+    is served from the snapshot the first one stored.
     """
     work = store_dir or new_work_dir(spark, "cache")
     store, access = f"{work}/snapshots", f"{work}/access_log"
-    if not dashboard.store_exists(spark, store):
-        dashboard.seed_store(spark, base_dir, store, access)
     if as_of is None:
         as_of = read_table(spark, base_dir, "cache_access").agg(F.max("ts")).first()[0]
     first = dashboard.cached_team_games(spark, base_dir, store, access, team_id, season, as_of)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.config import CURRENT_SEASON
+from courtlog.functions.keys import cache_key
 from courtlog.plans import cache, ingest, live, model, player, team
-from courtlog.sources.games import load_player_stats
+from courtlog.sources.games import load_player_stats, load_team_games
 from courtlog.sources.schemas import CACHE_ACCESS
 from courtlog.sources.tables import read_table
 from courtlog.storage import path_exists
@@ -78,28 +79,25 @@ def cached_team_games(
     season: str,
     as_of: datetime,
 ) -> DataFrame:
-    """Serve ``get_team_games(team_id, season)`` through the snapshot store at ``as_of``.
+    """Serve ``get_team_games(team_id, season)`` through the snapshot stores at ``as_of``.
 
-    A valid snapshot is served from the store (a hit); otherwise the frame is computed
-    from the landed log, stored with its expiry (a miss). Either way one access row is
-    appended to the access log. Returns the served frame as cells (``row_no``,
-    ``column``, ``value``) with ``source`` = 'cache' or 'computed'.
+    A valid snapshot, landed or at ``store_path``, is served (a hit); otherwise the frame is
+    computed from the landed log and stored at ``store_path`` with its expiry (a miss). Only the
+    request's own snapshots are read. Either way one access row is appended to the access log.
+    Returns the served frame as cells (``row_no``, ``column``, ``value``) with ``source`` =
+    'cache' or 'computed'.
     """
-    from courtlog.functions.keys import cache_key
-
     started = time.monotonic()
     key_value = f"get_team_games:('{team_id}', '{season}'):{{}}"
-    store = spark.read.parquet(store_path)
-    if "first_row" not in store.columns:
-        store = store.withColumn("first_row", F.lit(0).cast("long"))
+    store = read_table(spark, base_dir, "cache_snapshot").withColumn("first_row", F.lit(0).cast("long"))
+    if path_exists(spark, store_path):
+        store = store.unionByName(spark.read.parquet(store_path))
     valid = cache.latest_unexpired(store.filter(F.col("key") == key_value), as_of)
     hit = not valid.isEmpty()
     if hit:
         pages = valid
         source = "cache"
     else:
-        from courtlog.sources.games import load_team_games
-
         games = load_team_games(spark, base_dir).filter(
             (F.col("team_id") == team_id) & (F.col("season") == season)
         )
@@ -120,16 +118,3 @@ def cached_team_games(
     )
     access.select(*CACHE_ACCESS.fieldNames()).write.mode("append").parquet(access_path)
     return cells.withColumn("source", F.lit(source))
-
-
-def seed_store(spark: SparkSession, base_dir: str, store_path: str, access_path: str) -> None:
-    """Copy the landed snapshot store and access log to where a cache may append."""
-    snaps = read_table(spark, base_dir, "cache_snapshot").withColumn(
-        "first_row", F.lit(0).cast("long")
-    )
-    snaps.write.mode("errorifexists").parquet(store_path)
-    read_table(spark, base_dir, "cache_access").write.mode("errorifexists").parquet(access_path)
-
-
-def store_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

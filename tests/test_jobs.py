@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from courtlog import jobs
+from courtlog.config import CURRENT_SEASON, FOLLOWED_TEAM_ID
 from courtlog.plans import ingest, model, player
 from courtlog.sources.games import load_player_stats, load_team_games
+from courtlog.sources.tables import read_table
 from courtlog.storage import new_work_dir
 
 
@@ -44,3 +48,23 @@ def test_feed_rows_merge_once(spark, medium):
         good = lines.filter("reason is null").select("team_id", "game_id").distinct().count()
         assert games.count() == good == games.filter("season is not null").count()
     assert stored == spark.read.parquet(f"{out}/team_games").distinct().count()
+
+
+def test_a_request_is_computed_once_and_then_served(spark, medium):
+    """Also another request of the same store, whose snapshot is still valid."""
+    out = new_work_dir(spark, "cached")
+    calls = jobs.cached_call(spark, medium, store_dir=out).collect()
+    assert {(r.call, r.source) for r in calls} == {(1, "computed"), (2, "cache")}
+    served = [{(r.row_no, r.column, r.value) for r in calls if r.call == k} for k in (1, 2)]
+    assert served[0] == served[1]
+    games = load_team_games(spark, medium).filter(f"team_id = '{FOLLOWED_TEAM_ID}' and season = '{CURRENT_SEASON}'")
+    assert len({row_no for row_no, _, _ in served[0]}) == games.count()
+    log = spark.read.parquet(f"{out}/access_log")
+    assert sorted(r.hit for r in log.collect()) == [False, True]
+    assert spark.read.parquet(f"{out}/snapshots").select("key").distinct().count() == 1
+
+    landed = read_table(spark, medium, "cache_snapshot").filter("key like 'get_team_games%' and payload like '%}'")
+    one = landed.filter("key not like '%7000000001%'").orderBy(F.desc("written_at"), "key").first()
+    team_id, season = one.key.split("'")[1::2]
+    again = jobs.cached_call(spark, medium, team_id, season, one.written_at, out)
+    assert {r.source for r in again.select("source").distinct().collect()} == {"cache"}
