@@ -148,12 +148,13 @@ def _keyed(marks: DataFrame, wide: bool, name: str) -> DataFrame:
 def near_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a < b`` of distinct fingerprints in ``marks(fingerprint)`` at most ``max_bits`` apart.
 
-    A pair may come more than once.
+    A pair may come more than once. A fingerprint has dozens of keys, which Spark does not count
+    when it estimates sizes; the keys are always shuffled, as broadcast they would fill the driver.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     near = F.expr(f"a < b and bit_count(a ^ b) <= {max_bits}")
-    return _keyed(marks, False, "a").join(_keyed(marks, True, "b"), "key").where(near).select("a", "b")
+    return _keyed(marks, False, "a").join(_keyed(marks, True, "b").hint("merge"), "key").where(near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, scratch: Scratch, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
