@@ -162,16 +162,25 @@ def match_rows(words: DataFrame, counts: np.ndarray, by_pivots: bool) -> DataFra
     return words.select("word").mapInArrow(per_slice(run, WORDS_AT_ONCE), "key long, longer boolean, word string")
 
 
-def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
-    """``word, near``: every two of the distinct ``words(word)`` that are one edit apart, both ways.
+def matched_words(words: DataFrame) -> DataFrame:
+    """``word, near``: every two of the distinct ``words(word)`` that are one edit apart, one way or both.
 
-    An edit inserts, deletes or replaces one code point. Words need four letters or more.
+    A pair may come more than once. A word is matched by dozens of rows, which Spark does not count
+    when it estimates sizes; they are always shuffled, as broadcast they would fill the driver.
     """
     counts = gram_counts(words)
     ours = match_rows(words, counts, by_pivots=True)
     theirs = match_rows(words, counts, by_pivots=False).toDF("key", "near_longer", "near")
     close = (F.levenshtein("word", "near", 1) == 1) & ~(F.col("longer") & F.col("near_longer"))
-    found = ours.join(theirs, "key").where(close).select("word", "near")
+    return ours.join(theirs.hint("merge"), "key").where(close).select("word", "near")
+
+
+def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
+    """``word, near``: every two of the distinct ``words(word)`` that are one edit apart, both ways.
+
+    An edit inserts, deletes or replaces one code point. Words need four letters or more.
+    """
+    found = matched_words(words)
     return scratch.save(found.union(found.select("near", "word")).distinct())
 
 
