@@ -6,13 +6,14 @@ the game itself, so both come from one window and no example is built by a join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlog.config import FOREST_MAX_DEPTH, FOREST_TREES, MODEL_WINDOW, WINDOW_BLOCK_ROWS
 from courtlog.operators.ordering import oldest_first_chunk
 from courtlog.operators.rolling import rolling_means
-from courtlog.plans.model import FEATURES, fit_forest
+from courtlog.plans.model import FEATURES, arranged, fit_forest
 from courtlog.plans.team import FORM_METRICS
 
 #: Means of the games before a game, in the order of :data:`FEATURES`.
@@ -37,20 +38,12 @@ def _examples(forms: DataFrame) -> DataFrame:
     )
 
 
-def _arranged(examples: DataFrame) -> DataFrame:
-    """``examples`` in partitions and an order that depend on nothing but the rows themselves.
-
-    A forest draws its samples row by row, so the same rows then always give the same model.
-    """
-    n = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["season", "team_id", "game_id"]
-    return examples.repartition(n, *keys).sortWithinPartitions(*keys)
-
-
 def next_game_forecast(games: DataFrame, block_rows: int = WINDOW_BLOCK_ROWS) -> DataFrame:
     """Forecast each team season's next game from its latest five-game form, if complete."""
     forms = _forms(games, block_rows)
-    model = fit_forest(_arranged(_examples(forms)), label="pts")
+    examples = _examples(forms).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_forest(arranged(examples), label="pts")
+    examples.unpersist()
     last = forms.groupBy("team_id", "season").agg(F.max(F.struct("pos", "game_id", *FEATURES)).alias("last"))
     latest = last.select("team_id", "season", "last.*").na.drop("any", subset=FEATURES)
     return model.transform(latest).select(
@@ -63,13 +56,13 @@ def forecast_backtest(
 ) -> DataFrame | None:
     """Forecasts for every season by a model fitted on the examples of earlier seasons only.
 
-    ``examples`` (see :func:`backtest_examples`) are read once for every season. The seasons, one
+    ``examples`` (see :func:`backtest_examples`) are read for every season and should be stored. The seasons, one
     text each, come to the driver to be taken in order. None if no season has an earlier one.
     """
     seasons = sorted(r.season for r in examples.select("season").distinct().collect() if r.season is not None)
     tested = None
     for earlier, season in zip(seasons, seasons[1:]):
-        train = _arranged(examples.filter(F.col("season") <= earlier))
+        train = arranged(examples.filter(F.col("season") <= earlier))
         model = fit_forest(train, "pts", trees=trees, max_depth=max_depth)
         scored = model.transform(examples.filter(F.col("season") == season)).select(
             "team_id", "season", "game_id", F.col("pts").alias("actual_pts"),

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from courtlog.config import (
     FOREST_MAX_DEPTH,
+    FOREST_PARTITION_ROWS,
+    FOREST_PARTITIONS,
     FOREST_TREES,
     MIN_GAMES,
     MODEL_FEATURES,
@@ -105,6 +107,28 @@ def _scaling_stage(moments: dict[str, tuple[float, float]]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
+def forest_partitions(rows: int) -> int:
+    """Number of partitions to grow a forest of ``rows`` training rows in.
+
+    For every level of the trees, each partition sends statistics of every node, however few of
+    its rows are there. These cost more than the rows themselves if partitions are many and small.
+    """
+    least, most = FOREST_PARTITION_ROWS
+    return max(1, min(FOREST_PARTITIONS, rows // least), -(-rows // most))
+
+
+def arranged(examples: DataFrame) -> DataFrame:
+    """``examples`` in partitions and an order that depend on nothing but the rows themselves.
+
+    A forest draws its samples row by row, so the same rows then always give the same model. Rows
+    with like features follow each other: they take the same way through each tree, which is then
+    still in the processor's cache. ``examples`` are read twice and should be stored or persisted.
+    """
+    keys = ["season", "team_id", "game_id"]
+    dealt = examples.repartition(forest_partitions(examples.count()), *keys)
+    return dealt.sortWithinPartitions(*FEATURES, *keys)
+
+
 def fit_forest(
     train: DataFrame,
     label: str = "target",
@@ -118,7 +142,7 @@ def fit_forest(
     The training rows are persisted for the fit: moments, split finding and tree
     growing each pass over them, and their plan (windows, joins) runs once.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.select(label, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     moments = fit_moments(train, cols)
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features")
     forest = RandomForestRegressor(

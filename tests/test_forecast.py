@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlog import jobs
-from courtlog.plans import forecast
+from courtlog.plans import forecast, model
 from courtlog.storage import new_work_dir
 
 SCHEMA = "team_id string, season string, game_id string, game_date date, pts int, fg_pct double, fg3_pct double, reb int, ast int"
@@ -55,6 +55,20 @@ def test_backtest_knows_earlier_seasons_only(spark, games):
     assert forecast.forecast_backtest(forecast.backtest_examples(spark.createDataFrame(games[:24], SCHEMA))) is None
 
 
+def test_model_does_not_depend_on_shuffle_partitions(spark, games):
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for n in ("2", before):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        seen.append(backtest(spark, games))
+    assert seen[0] == seen[1]
+
+
+def test_forests_grow_in_few_partitions():
+    """Each partition sends statistics of every node, so small ones cost more than their rows."""
+    sizes = {10: 1, 300_000: 6, 2_000_000: 24, 12_000_000: 24, 15_000_000: 30}
+    assert {rows: model.forest_partitions(rows) for rows in sizes} == sizes
+
+
 def test_errors_per_season(spark):
     rows = [("s", 10, 12.0, 10.0), ("s", 20, 19.0, 24.0), ("t", 5, 5.0, 6.0)]
     forecasts = spark.createDataFrame(rows, "season string, actual_pts int, predicted_pts double, baseline_pts double")
