@@ -182,7 +182,7 @@ def train_and_save(features: DataFrame, path: str) -> tuple[PipelineModel, DataF
     split = with_split(features).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
-    model = fit_forest(train)
+    model = fit_forest(arranged(train))
     model.write().overwrite().save(path)
     scored = model.transform(test)
     r2, n_test = scored.agg(r2_of(scored, "target", "prediction"), F.count(F.lit(1))).first()
