@@ -22,6 +22,7 @@ from courtlog.config import (
     FOREST_MAX_DEPTH,
     FOREST_PARTITION_ROWS,
     FOREST_PARTITIONS,
+    FOREST_PASS_MB,
     FOREST_TREES,
     MIN_GAMES,
     MODEL_FEATURES,
@@ -136,18 +137,21 @@ def fit_forest(
     trees: int = FOREST_TREES,
     seed: int = SEED,
     max_depth: int = FOREST_MAX_DEPTH,
+    pass_mb: int = FOREST_PASS_MB,
 ) -> PipelineModel:
     """Scaling fitted on ``train`` + random forest of ``trees`` trees on all features.
 
     The training rows are persisted for the fit: moments, split finding and tree
-    growing each pass over them, and their plan (windows, joins) runs once.
+    growing each pass over them, and their plan (windows, joins) runs once. A pass grows only as
+    many nodes as have their statistics in ``pass_mb``: every row updates each tree, which is slow
+    once they outgrow the processor's cache. The trees are the same for any ``pass_mb``.
     """
     train = train.select(label, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     moments = fit_moments(train, cols)
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees,
-        seed=seed, featureSubsetStrategy="all", maxDepth=max_depth,
+        seed=seed, featureSubsetStrategy="all", maxDepth=max_depth, maxMemoryInMB=pass_mb,
     )
     fitted = Pipeline(stages=[_scaling_stage(moments), assembler, forest]).fit(
         train.withColumn(label, F.col(label).cast("double"))

@@ -69,6 +69,15 @@ def test_forests_grow_in_few_partitions():
     assert {rows: model.forest_partitions(rows) for rows in sizes} == sizes
 
 
+def test_trees_do_not_depend_on_nodes_per_pass(spark, games):
+    """With no room, each pass grows a single node; by default, many, but fewer than Spark would."""
+    examples = forecast.backtest_examples(spark.createDataFrame(games, SCHEMA)).persist()
+    fit = lambda **room: model.fit_forest(model.arranged(examples), "pts", trees=2, max_depth=3, **room).stages[-1]
+    usual = fit()
+    assert usual.getMaxMemoryInMB() < 256
+    assert [t.toDebugString.split("\n", 1)[1] for t in usual.trees] == [t.toDebugString.split("\n", 1)[1] for t in fit(pass_mb=0).trees]
+
+
 def test_errors_per_season(spark):
     rows = [("s", 10, 12.0, 10.0), ("s", 20, 19.0, 24.0), ("t", 5, 5.0, 6.0)]
     forecasts = spark.createDataFrame(rows, "season string, actual_pts int, predicted_pts double, baseline_pts double")
