@@ -66,7 +66,7 @@ def feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = No
     feed.validate_feed(read_table(spark, base_dir, "feed_records")).write.parquet(lines)
     checked = spark.read.parquet(lines)
     good, bad = feed.quarantine_split(checked)
-    ingest.merge_team_games(spark, f"{out}/team_games", good)
+    ingest.merge_team_games(spark, f"{out}/team_games", ingest.newest_team_games(good))
     bad.write.parquet(next_version(spark, f"{out}/quarantine"))
     return checked.select(
         "record_id", "reason", "team_id", "game_id", F.col("pts").cast("int").alias("pts")

@@ -69,6 +69,16 @@ def test_one_changed_game_rewrites_five_means(spark):
     assert spark.read.parquet(f"{out}/rolling_form").filter("present").count() == before + 5
 
 
+def test_only_games_that_left_their_place_are_marked_as_gone(spark):
+    """Made-up games: the repeated first batch marks none, the one that moves a game marks its old row."""
+    out = new_work_dir(spark, "gone")
+    gone = []
+    for batch in (BATCHES[0] + BATCHES[0], [("lone", "Jan 12, 2024", "2023-24", 91, 1)]):
+        team_stream.apply_batch(spark, landing(spark, batch), out, ["rolling"])
+        gone.append([r.season for r in spark.read.parquet(f"{out}/rolling_form").filter("NOT present").collect()])
+    assert gone == [[], ["2022-23"]]
+
+
 def test_compact_tables_take_part_in_merges(spark):
     out, landed = new_work_dir(spark, "compact"), []
     for batch in BATCHES:
