@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlog.config import SEASONS
@@ -68,12 +68,21 @@ def player_leaderboard(stats: DataFrame) -> DataFrame:
     )
 
 
+def trend_chunk() -> Column:
+    """Chunk key of 30 days of games, newest first, undated games before all others.
+
+    A player has few games a day, so a count for each day would shuffle about as many rows as
+    there are games. The order within a chunk must begin with the date.
+    """
+    return F.floor(newest_first_chunk("game_date") / 30)
+
+
 def player_scoring_trend(stats: DataFrame, season: str | None = None) -> DataFrame:
     """Chart series per player and season: date, points and their 5-game mean, newest first."""
     chosen = stats if season is None else stats.filter(F.col("season") == season)
     form = rolling_means(
-        chosen, ["player_id", "season"], newest_first_chunk("game_date"), [F.col("game_id")],
-        {"pts_ma_5": ("pts", 5)},
+        chosen, ["player_id", "season"], trend_chunk(),
+        [F.col("game_date").desc_nulls_first(), F.col("game_id")], {"pts_ma_5": ("pts", 5)},
     )
     return form.select("player_id", "player_name", "season", "game_id", "game_date", "pts", "pts_ma_5")
 

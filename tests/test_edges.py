@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtlog.functions.parsing import parse_game_date, to_int32
 from courtlog.operators.latest import latest_per_key
 from courtlog.operators.ordering import newest_first_chunk, ordered_position
-from courtlog.plans import cache, live, model, team
+from courtlog.plans import cache, live, model, player, team
 from courtlog.sources.games import current_team_games, roster_names, type_team_rows
 from courtlog.sources.schemas import SCOREBOARD_POLLS, TEAM_GAME_LOG
 
@@ -278,3 +278,19 @@ def test_typed_rows_keep_raw_text(spark):
     raw = team_rows(spark, [("T", "G", "bad", "2023-24", 100)])
     row = type_team_rows(raw).first()
     assert row.game_date is None and row.season == "2023-24" and row.pts == 100
+
+
+def test_player_trend_numbers_many_days_together(spark):
+    """Made-up games over four months, some undated, some on one day, some without points."""
+    start = dt.date(2024, 1, 1)
+    rows = [(p, f"P{p}", "2023-24", f"g{i:03d}", None if i % 19 == 0 else start + dt.timedelta(days=i - i % 2),
+             None if i % 11 == 0 else i * p) for p in (1, 2) for i in range(120)]
+    stats = spark.createDataFrame(
+        rows, "player_id bigint, player_name string, season string, game_id string, game_date date, pts int")
+    order = Window.partitionBy("player_id", "season").orderBy(F.col("game_date").desc_nulls_first(), "game_id")
+    five = order.rowsBetween(-4, 0)
+    want = stats.withColumn("pts_ma_5", F.when(F.count("pts").over(five) == 5, F.avg("pts").over(five)))
+    got = player.player_scoring_trend(stats).select(want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    chunks = stats.filter("game_date IS NOT NULL").select(player.trend_chunk()).distinct()
+    assert chunks.count() <= 5
